@@ -101,6 +101,24 @@ def latest_per_click(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
     return _latest(funnel.clicks, _extract(funnel.window, funnel.activations))
 
 
+def stored_funnel(inputs: Inputs, store: ShardStore, day: str, events: DataFrame | None = None) -> feeds.DayFunnel:
+    """The day's activations and attributed clicks, written once under the store's work area.
+
+    Both feeds and the ledger read these small tables. Writing them also keeps
+    the ledger anti-join on the attributed clicks: left in one plan, Catalyst
+    would push it below the funnel onto the raw window rows, which needs an
+    extra shuffle of the window whenever the ledger is too big to broadcast.
+    """
+    spark = inputs.spark
+    funnel = feeds.day_funnel(inputs.events() if events is None else events, day, DEFAULT_RULES)
+    work = f"{store.root}/_work/{day}"
+    funnel.activations.write.mode("overwrite").parquet(f"{work}/activations")
+    activations = spark.read.schema(funnel.activations.schema).parquet(f"{work}/activations")
+    clicks = fn.attribute_clicks(funnel.window, activations)
+    clicks.write.mode("overwrite").parquet(f"{work}/clicks")
+    return feeds.DayFunnel(funnel.window, activations, spark.read.schema(clicks.schema).parquet(f"{work}/clicks"))
+
+
 def _write_feed_a(store: ShardStore, feed: DataFrame, day: str) -> DataFrame:
     store.write_shard(feed, FEED_A, day, FEED_A_SCHEMA)
     return store.read_shard(FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
@@ -114,8 +132,8 @@ def primary_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_
     """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("primary_click_feed")
-    ledger = inputs.ledger(store)
-    return _write_feed_a(store, feeds.primary_click_feed(inputs.events(), ledger.before(day), day), day)
+    clicks = stored_funnel(inputs, store, day).clicks
+    return _write_feed_a(store, feeds.primary_feed_rows(clicks, inputs.ledger(store).before(day)), day)
 
 
 def primary_click_feed_all_shards(
@@ -123,7 +141,8 @@ def primary_click_feed_all_shards(
 ) -> DataFrame:
     """Feed A where every ledger shard suppresses, including ``day``'s own and later ones."""
     inputs = Inputs(spark, tables_dir)
-    return feeds.primary_click_feed(inputs.events(), inputs.ledger_table(), day)
+    clicks = stored_funnel(inputs, inputs.store("primary_click_feed_all_shards"), day).clicks
+    return feeds.primary_feed_rows(clicks, inputs.ledger_table())
 
 
 def strict_not_in_suppression(
@@ -131,7 +150,7 @@ def strict_not_in_suppression(
 ) -> DataFrame:
     """Feed A with ``NOT IN`` semantics: one NULL ledger user before ``day`` empties it."""
     inputs = Inputs(spark, tables_dir)
-    clicks = feeds.day_funnel(inputs.events(), day).clicks
+    clicks = stored_funnel(inputs, inputs.store("strict_not_in_suppression"), day).clicks
     ledger = inputs.ledger_table().where(F.col(DAY_COLUMN) < F.lit(day))
     return feeds.primary_feed_rows(suppress_reported_strict(clicks, ledger), None)
 
@@ -141,8 +160,10 @@ def as_of_primary_click_feed(
 ) -> DataFrame:
     """Feed A from the rows already written when the scheduled run of ``day`` started."""
     inputs = Inputs(spark, tables_dir)
+    store = inputs.store("as_of_primary_click_feed")
+    clicks = stored_funnel(inputs, store, day, inputs.events(visible_at=run_start(day))).clicks
     ledger = inputs.ledger_table().where(F.col(DAY_COLUMN) < F.lit(day))
-    return feeds.primary_click_feed(inputs.events(visible_at=run_start(day)), ledger, day)
+    return feeds.primary_feed_rows(clicks, ledger)
 
 
 def merged_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -155,7 +176,8 @@ def merged_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
 
 def _update_ledger(inputs: Inputs, store: ShardStore, ledger: Ledger, day: str) -> DataFrame:
     """Write feed A for ``day``, then the ledger shard from the written feed."""
-    feed = _write_feed_a(store, feeds.primary_click_feed(inputs.events(), ledger.before(day), day), day)
+    clicks = stored_funnel(inputs, store, day).clicks
+    feed = _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
     ledger.write(feeds.ledger_update(inputs.history(), feed), day)
     return store.read_shard(Ledger.TABLE, day, LEDGER_SCHEMA)
 
@@ -187,7 +209,8 @@ def bootstrap_empty_state(spark: SparkSession, tables_dir: str, day: str = DEFAU
     store.init_table(Ledger.TABLE, LEDGER_SCHEMA)
     store.init_table(FEED_A, FEED_A_SCHEMA)
     ledger = Ledger(store)
-    return _write_feed_a(store, feeds.primary_click_feed(inputs.events(), ledger.before(day), day), day)
+    clicks = stored_funnel(inputs, store, day).clicks
+    return _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
 
 
 def _export_a(store: ShardStore, feed: DataFrame, day: str, env: str) -> str:
@@ -205,7 +228,8 @@ def export_primary_ndjson(
     """Feed A of ``day`` exported as NDJSON named by environment and day, read back."""
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("export_primary_ndjson")
-    feed = _write_feed_a(store, feeds.primary_click_feed(inputs.events(), inputs.ledger(store).before(day), day), day)
+    clicks = stored_funnel(inputs, store, day).clicks
+    feed = _write_feed_a(store, feeds.primary_feed_rows(clicks, inputs.ledger(store).before(day)), day)
     return read_ndjson(spark, _export_a(store, feed, day, env), FEED_A_SCHEMA)
 
 
@@ -228,15 +252,8 @@ def run_day(
     feeds read; the writes are ordered so that a stop between any two of them is
     repaired by rerunning the day.
     """
-    spark = inputs.spark
-    events = inputs.events()
-    funnel = feeds.day_funnel(events, day, DEFAULT_RULES)
-    work = f"{store.root}/_work/{day}"
-    funnel.activations.write.mode("overwrite").parquet(f"{work}/activations")
-    activations = spark.read.parquet(f"{work}/activations")
-    window = funnel.window
-    fn.attribute_clicks(window, activations).write.mode("overwrite").parquet(f"{work}/clicks")
-    clicks = spark.read.parquet(f"{work}/clicks")
+    funnel = stored_funnel(inputs, store, day)
+    window, activations, clicks = funnel.window, funnel.activations, funnel.clicks
 
     feed_a = _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
     ndjson = _export_a(store, feed_a, day, env)

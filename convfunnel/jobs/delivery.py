@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convfunnel.jobs.daily import _write_feed_a
+from convfunnel.jobs.daily import _write_feed_a, stored_funnel
 from convfunnel.jobs.inputs import DEFAULT_DAY, DEFAULT_ENV, Inputs
 from convfunnel.operators import delivery as dv
 from convfunnel.plans import feeds
@@ -50,7 +50,8 @@ def delivery_profile_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _payloads(inputs: Inputs, day: str, env: str, label: str) -> DataFrame:
     store = inputs.store(label)
-    feed = _write_feed_a(store, feeds.primary_click_feed(inputs.events(), inputs.ledger(store).before(day), day), day)
+    clicks = stored_funnel(inputs, store, day).clicks
+    feed = _write_feed_a(store, feeds.primary_feed_rows(clicks, inputs.ledger(store).before(day)), day)
     return dv.conversion_payloads(feed, _profiles(inputs), env)
 
 
