@@ -15,12 +15,17 @@ from convfunnel.schema import FEED_A_SCHEMA, FEED_B_SCHEMA
 from convfunnel.sources.store import Ledger, ShardStore
 
 
-def run_days(inputs: Inputs, store: ShardStore, ledger: Ledger, days: Sequence[str]) -> None:
-    """Feed A, ledger and feed B shards for ``days`` (ascending), as consecutive daily runs.
-
-    The funnel of all days is computed in one pass; the ledger is then folded
-    forward day by day. ``days`` need not be consecutive: a day's run sees the
-    shards of every earlier day, whichever job wrote them.
+def run_days(
+    inputs: Inputs, store: ShardStore, ledger: Ledger, days: Sequence[str], day_by_day: bool = False
+) -> None:
+    """Feed A, ledger and feed B shards for ``days``, as consecutive daily runs write them.
+
+    The funnel of all days is computed in one pass over the events. The ledger
+    is then carried forward either for all days at once (the default, a few
+    jobs whatever the number of days) or, with ``day_by_day``, one day at a
+    time with each day's shards written before the next day starts. ``days``
+    need not be consecutive: a day's run sees the shards of every earlier day,
+    whichever job wrote them.
     """
     days = sorted(days)
     if not days:
@@ -28,18 +33,19 @@ def run_days(inputs: Inputs, store: ShardStore, ledger: Ledger, days: Sequence[s
     spark = inputs.spark
     work = f"{store.root}/_work/range-{days[0]}-{days[-1]}"
     funnel = bf.range_funnel(inputs.events(), days[0], days[-1], work)
-    pairs = bf.materialize(bf.click_users(inputs.history(), funnel.clicks), f"{work}/click_users")
-    merged = bf.materialize(bf.range_merged_feed(funnel), f"{work}/feed_b", [RUN_DAY])
-    bf.fold_ledger(
-        store,
-        ledger,
-        days,
-        day_clicks=lambda d: bf.read_day(spark, funnel.clicks, f"{work}/clicks", d),
-        day_click_users=lambda d: pairs,
-    )
-    for day in days:
-        rows = bf.read_day(spark, merged, f"{work}/feed_b", day)
-        store.write_shard(rows, bf.FEED_B, day, FEED_B_SCHEMA)
+    clicks = funnel.clicks.where(F.col(RUN_DAY).isin(days))
+    pairs = bf.materialize(bf.click_users(inputs.history(), clicks), f"{work}/click_users")
+    if day_by_day:
+        bf.fold_ledger(
+            store,
+            ledger,
+            days,
+            day_clicks=lambda d: bf.read_day(spark, funnel.clicks, f"{work}/clicks", d),
+            day_click_users=lambda d: pairs,
+        )
+    else:
+        bf.run_range(store, ledger, days, clicks, pairs, work)
+    bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
 
 
 def backfill_range(
@@ -77,7 +83,7 @@ def resume_backfill(spark: SparkSession, tables_dir: str, last: str = DEFAULT_LA
         return spark.createDataFrame([], bf.feed_a_rows(store, [last]).schema)
     done = ledger.last_day()
     remaining = day_range(next_day(done), last) if done < last else []
-    run_days(inputs, store, ledger, remaining)
+    run_days(inputs, store, ledger, remaining, day_by_day=True)
     return bf.feed_a_rows(store, day_range(next_day(start), last))
 
 
@@ -93,9 +99,7 @@ def merged_feed_backfill(
     days = day_range(first, last)
     work = f"{store.root}/_work/merged-{first}-{last}"
     funnel = bf.range_funnel(inputs.events(), first, last, work)
-    merged = bf.materialize(bf.range_merged_feed(funnel), f"{work}/feed_b", [RUN_DAY])
-    for day in days:
-        store.write_shard(bf.read_day(spark, merged, f"{work}/feed_b", day), bf.FEED_B, day, FEED_B_SCHEMA)
+    bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
     return bf.feed_b_rows(store, days)
 
 

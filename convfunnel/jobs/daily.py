@@ -102,21 +102,22 @@ def latest_per_click(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DA
 
 
 def stored_funnel(inputs: Inputs, store: ShardStore, day: str, events: DataFrame | None = None) -> feeds.DayFunnel:
-    """The day's activations and attributed clicks, written once under the store's work area.
-
-    Both feeds and the ledger read these small tables. Writing them also keeps
-    the ledger anti-join on the attributed clicks: left in one plan, Catalyst
-    would push it below the funnel onto the raw window rows, which needs an
-    extra shuffle of the window whenever the ledger is too big to broadcast.
+    """The day's attributed clicks, written once under the store's work area.
+
+    Every activated user has at least one row at its activation instant, so
+    the activations are the distinct users of this table and need no second
+    job. Both feeds and the ledger read it. Writing it also keeps the ledger
+    anti-join on the attributed clicks: left in one plan, Catalyst would push
+    it below the funnel onto the raw window rows, which costs an extra shuffle
+    of the window whenever the ledger is too big to broadcast.
     """
     spark = inputs.spark
     funnel = feeds.day_funnel(inputs.events() if events is None else events, day, DEFAULT_RULES)
-    work = f"{store.root}/_work/{day}"
-    funnel.activations.write.mode("overwrite").parquet(f"{work}/activations")
-    activations = spark.read.schema(funnel.activations.schema).parquet(f"{work}/activations")
-    clicks = fn.attribute_clicks(funnel.window, activations)
-    clicks.write.mode("overwrite").parquet(f"{work}/clicks")
-    return feeds.DayFunnel(funnel.window, activations, spark.read.schema(clicks.schema).parquet(f"{work}/clicks"))
+    path = f"{store.root}/_work/{day}/clicks"
+    funnel.clicks.write.mode("overwrite").parquet(path)
+    clicks = spark.read.schema(funnel.clicks.schema).parquet(path)
+    activations = clicks.select(USER, "activated_at").distinct()
+    return feeds.DayFunnel(funnel.window, activations, clicks)
 
 
 def _write_feed_a(store: ShardStore, feed: DataFrame, day: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from convfunnel.functions.time import parse_day, utc_instant
 from convfunnel.schema import (
     CLICK,
+    CONVERSION_LOG_TYPES,
+    REGIONS,
     DAY_COLUMN,
     EVENT_COLUMNS,
     MODIFIED,
@@ -21,7 +23,6 @@ from convfunnel.schema import (
 from convfunnel.session import ensure_utc, store_root
 from convfunnel.sources.conversions import (
     consolidate_sources,
-    read_conversion_sources,
     read_table,
     require_columns,
     union_sources,
@@ -49,6 +50,7 @@ class Inputs:
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def sources(
         self, columns: Iterable[str] = EVENT_COLUMNS, visible_at: datetime | None = None
@@ -56,7 +58,14 @@ class Inputs:
         """The regional logs; with ``visible_at``, only rows written by then."""
         columns = list(columns)
         needed = columns + ([MODIFIED] if visible_at is not None and MODIFIED not in columns else [])
-        sources = read_conversion_sources(self.spark, self.tables_dir, columns=needed)
+        sources = {
+            region: require_columns(
+                self.table(f"conversions_{region}"),
+                {c: CONVERSION_LOG_TYPES[c] for c in needed},
+                f"conversions_{region}",
+            )
+            for region in REGIONS
+        }
         if visible_at is not None:
             cutoff = utc_instant(visible_at)
             sources = {r: df.where(F.col(MODIFIED) <= cutoff) for r, df in sources.items()}
@@ -75,11 +84,14 @@ class Inputs:
         return union_sources(self.sources([USER, CLICK], visible_at), [USER, CLICK])
 
     def ledger_table(self) -> DataFrame:
-        df = read_table(self.spark, self.tables_dir, "ledger_users")
+        df = self.table("ledger_users")
         return require_columns(df, LEDGER_TABLE_TYPES, "ledger_users").select(USER, DAY_COLUMN)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        """A table of the folder; read (and its footer parsed) once per ``Inputs``."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
     def store(self, label: str) -> ShardStore:
         return ShardStore(self.spark, store_root(self.spark, label))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convfunnel.functions.time import day_range, utc_instant
+from convfunnel.functions.time import day_range
 from convfunnel.jobs.inputs import Inputs
 from convfunnel.operators import funnel as fn
 from convfunnel.plans import backfill as bf
@@ -13,7 +13,7 @@ from convfunnel.schema import CLICK, DAY_COLUMN, DEFAULT_RULES, MODIFIED, USER
 from convfunnel.sources.conversions import valid_user
 from convfunnel.sources.store import ShardStore
 from convfunnel.streaming.activity_counts import hourly_counts
-from convfunnel.streaming.run_days import DayCloser, close_time, staged_window_rows, visible_to_run_day
+from convfunnel.streaming.run_days import DayCloser, staged_window_rows, visible_to_run_day
 from convfunnel.streaming.sources import stream_conversions
 
 ACTIVATION_DAYS = ("20231202", "20240301")
@@ -101,16 +101,11 @@ def streaming_suppressed_feed(
             staged.where(F.col(USER).isNotNull() & F.col(CLICK).isNotNull())
             .join(candidates, CLICK, "left_semi")
             .groupBy(CLICK, USER)
-            .agg(F.min(MODIFIED).alias("first_written")),
+            .agg(F.min(MODIFIED).alias(MODIFIED)),
             f"{work}/click_users",
         )
-        bf.fold_ledger(
-            store,
-            ledger,
-            due,
-            day_clicks=lambda d: bf.read_day(spark, clicks, f"{work}/clicks", d),
-            day_click_users=lambda d: pairs.where(F.col("first_written") <= utc_instant(close_time(d))),
-        )
+        # A day's ledger update sees the pairs written by its close.
+        bf.run_range(store, ledger, due, clicks, pairs, work, visible=lambda: visible_to_run_day(fn.RUN_DAY))
 
     def closed() -> list[str]:
         wanted = set(days)

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from convfunnel.operators import funnel as fn
 from convfunnel.operators.secondary import extract_secondary_click_ids, latest_per_click
 from convfunnel.plans import feeds
-from convfunnel.schema import CLICK, DAY_COLUMN, DEFAULT_RULES, FEED_A_SCHEMA, FEED_B_SCHEMA, USER, FunnelRules
+from convfunnel.schema import (
+    CLICK,
+    DAY_COLUMN,
+    DEFAULT_RULES,
+    FEED_A_SCHEMA,
+    FEED_B_SCHEMA,
+    LEDGER_SCHEMA,
+    USER,
+    FunnelRules,
+)
 from convfunnel.sources.store import Ledger, ShardStore, path_exists
 
 FEED_A = "feed_a"
@@ -48,18 +57,24 @@ class RangeFunnel:
     """Per-day funnel results of a range, written under ``work``."""
 
     window: DataFrame  # events with run_day
-    activations: DataFrame  # run_day, user_id, anchor, activated_at
+    activations: DataFrame  # run_day, user_id, activated_at
     clicks: DataFrame  # run_day, user_id, click, activated_at
 
 
 def range_funnel(
     events: DataFrame, first: str, last: str, work: str, rules: FunnelRules = DEFAULT_RULES
 ) -> RangeFunnel:
+    """Attributed clicks of every run day of ``[first, last]``, written once.
+
+    Every activated user has a row at its activation instant, so the
+    activations are the distinct ``(run_day, user)`` of the clicks.
+    """
     window = fn.window_for_days(events, first, last, rules.lookback)
     keys = fn.DAY_USER_KEYS
-    acts = materialize(fn.repeat_activations(window, rules, keys), f"{work}/activations")
+    acts = fn.repeat_activations(window, rules, keys)
     clicks = materialize(fn.attribute_clicks(window, acts, keys), f"{work}/clicks", [fn.RUN_DAY])
-    return RangeFunnel(window, acts, clicks)
+    activations = clicks.select(*keys, "activated_at").distinct()
+    return RangeFunnel(window, activations, clicks)
 
 
 def range_merged_feed(funnel: RangeFunnel) -> DataFrame:
@@ -134,3 +149,111 @@ def feed_b_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
         .where(F.col(DAY_COLUMN).isin(list(days)))
         .select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), *cols)
     )
+
+
+def write_shards_by_day(
+    store: ShardStore, table: str, rows: DataFrame, days: Sequence[str], schema
+) -> None:
+    """Replace the shards of all ``days`` from ``rows`` (with ``run_day``) in one job.
+
+    Days present in ``rows`` are replaced by a dynamic partition overwrite;
+    days with no rows get an explicitly empty shard, so stale rows never
+    survive a rerun.
+    """
+    spark = store.spark
+    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+    out = rows.where(F.col(fn.RUN_DAY).isin(list(days))).select(*cols, F.col(fn.RUN_DAY).alias(DAY_COLUMN))
+    work = f"{store.root}/_work/shards-{table}-{days[0]}-{days[-1]}"
+    out.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(work)
+    staged = ShardStore(spark, work.rsplit("/", 1)[0])
+    present = set(staged.days(work.rsplit("/", 1)[1]))
+    data = spark.read.schema(out.schema).parquet(work)
+    data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(
+        store.table_root(table)
+    )
+    empty = spark.createDataFrame([], schema)
+    for day in days:
+        if day not in present:
+            store.write_shard(empty, table, day, schema)
+
+
+def solve_suppression(
+    prior: DataFrame,
+    clicks: DataFrame,
+    pairs: DataFrame,
+    work: str,
+    max_rounds: int,
+    visible: Callable[[], "F.Column"] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Which candidates of every day a sequential ledger fold suppresses, all days at once.
+
+    ``prior`` holds ledger rows (``user_id, partition_day``) from outside the
+    range, ``clicks`` the attributed clicks of every range day (``run_day,
+    user_id, click, activated_at``) and ``pairs`` the ``(click, user)`` pairs of
+    history (optionally with ``first_written`` and a ``visible`` predicate over
+    ``run_day`` and ``first_written``).
+
+    A candidate of day ``D`` is suppressed when its user is in a prior shard
+    dated before ``D`` or in the ledger shard of an earlier range day, and the
+    shard of day ``d`` is every user sharing a non-NULL click with the
+    unsuppressed candidates of ``d``. Influence only flows to later days, so
+    these equations have one solution; iterating them for all days together
+    reaches it after as many rounds as the longest chain of cross-day effects
+    (usually two or three, never more than the number of days plus one), each
+    round a few jobs over the small candidate tables. Returns ``(suppressed,
+    shards)``: ``run_day, user_id`` pairs.
+    """
+    users = materialize(clicks.select(fn.RUN_DAY, USER).distinct(), f"{work}/candidates")
+    prior_users = prior.select(USER, F.col(DAY_COLUMN).alias("_shard_day"))
+
+    def suppressed_by(shards: DataFrame) -> DataFrame:
+        return (
+            users.join(shards, USER)
+            .where(F.col("_shard_day") < F.col(fn.RUN_DAY))
+            .select(fn.RUN_DAY, USER)
+            .distinct()
+        )
+
+    suppressed = materialize(suppressed_by(prior_users), f"{work}/suppressed-0")
+    shards = None
+    for round_no in range(1, max_rounds + 1):
+        kept = clicks.join(suppressed, [fn.RUN_DAY, USER], "left_anti")
+        reported = kept.where(F.col("click").isNotNull()).select(fn.RUN_DAY, F.col("click").alias(CLICK)).distinct()
+        joined = reported.join(pairs, CLICK)
+        if visible is not None:
+            joined = joined.where(visible())
+        shards = materialize(joined.select(fn.RUN_DAY, USER).distinct(), f"{work}/shards-{round_no}")
+        ledger_rows = prior_users.unionByName(shards.select(USER, F.col(fn.RUN_DAY).alias("_shard_day")))
+        updated = materialize(suppressed_by(ledger_rows), f"{work}/suppressed-{round_no}")
+        # Settled when no pair is in exactly one of the two sets (one job).
+        a = updated.withColumn("_new", F.lit(True))
+        b = suppressed.withColumn("_old", F.lit(True))
+        same = (
+            a.join(b, [fn.RUN_DAY, USER], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .isEmpty()
+        )
+        suppressed = updated
+        if same:
+            return suppressed, shards
+    raise RuntimeError(f"ledger suppression did not settle within {max_rounds} rounds")
+
+
+def run_range(
+    store: ShardStore,
+    ledger: Ledger,
+    days: Sequence[str],
+    clicks: DataFrame,
+    pairs: DataFrame,
+    work: str,
+    visible: Callable[[], "F.Column"] | None = None,
+) -> None:
+    """Feed A and ledger shards of ``days`` as a sequential daily fold would write them."""
+    prior = materialize(
+        ledger.shards().where(~F.col(DAY_COLUMN).isin(list(days))), f"{work}/prior"
+    )
+    suppressed, shards = solve_suppression(prior, clicks, pairs, work, len(days) + 1, visible)
+    kept = clicks.join(suppressed, [fn.RUN_DAY, USER], "left_anti")
+    feed = feeds.primary_feed_rows(kept, None, by=[fn.RUN_DAY])
+    write_shards_by_day(store, FEED_A, feed, days, FEED_A_SCHEMA)
+    write_shards_by_day(store, Ledger.TABLE, shards, days, LEDGER_SCHEMA)

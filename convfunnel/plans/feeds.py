@@ -49,14 +49,17 @@ def day_funnel(events: DataFrame, day: str, rules: FunnelRules = DEFAULT_RULES)
     return DayFunnel(window, activations, attribute_clicks(window, activations))
 
 
-def primary_feed_rows(clicks: DataFrame, ledger_before: DataFrame | None) -> DataFrame:
+def primary_feed_rows(
+    clicks: DataFrame, ledger_before: DataFrame | None, by: Sequence[str] = ()
+) -> DataFrame:
     """Feed A rows from attributed clicks: suppressed users out, then the user dropped.
 
-    Two users with the same click and instant give two equal rows.
+    Two users with the same click and instant give two equal rows. ``by`` keeps
+    leading columns such as ``run_day``.
     """
     kept = clicks if ledger_before is None else suppress_reported(clicks, ledger_before)
     return kept.select(
-        F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros")
+        *by, F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros")
     )
 
 
