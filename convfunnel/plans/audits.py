@@ -204,15 +204,18 @@ def conversion_date_mismatch(raw: DataFrame, activity: str = PUBLISH_ACTIVITY) -
 
 
 def shared_click_users(raw: DataFrame) -> DataFrame:
-    """Click ids seen with at least two distinct non-NULL users over all history."""
+    """Click ids seen with at least two distinct non-NULL users over all history.
+
+    First and last seen span every row of the click, whatever its user.
+    """
     pairs = (
-        raw.where(F.col(CLICK).isNotNull() & F.col(USER).isNotNull())
+        raw.where(F.col(CLICK).isNotNull())
         .groupBy(CLICK, USER)
         .agg(F.min(TS).alias("lo"), F.max(TS).alias("hi"))
     )
     return (
         pairs.groupBy(CLICK)
-        .agg(F.count(F.lit(1)).alias("users"), F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"))
+        .agg(F.count(USER).alias("users"), F.min("lo").alias("first_seen"), F.max("hi").alias("last_seen"))
         .where(F.col("users") >= 2)
         .select(F.col(CLICK).alias("click"), "users", "first_seen", "last_seen")
     )
