@@ -11,12 +11,18 @@ from convfunnel.functions.time import day_range, next_day
 from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
 from convfunnel.operators.funnel import RUN_DAY
 from convfunnel.plans import backfill as bf
-from convfunnel.schema import FEED_A_SCHEMA, FEED_B_SCHEMA
+from convfunnel.jobs import daily
+from convfunnel.schema import DAY_COLUMN, FEED_A_SCHEMA, FEED_B_SCHEMA
 from convfunnel.sources.store import Ledger, ShardStore
 
 
 def run_days(
-    inputs: Inputs, store: ShardStore, ledger: Ledger, days: Sequence[str], day_by_day: bool = False
+    inputs: Inputs,
+    store: ShardStore,
+    ledger: Ledger,
+    days: Sequence[str],
+    day_by_day: bool = False,
+    exports_env: str | None = None,
 ) -> None:
     """Feed A, ledger and feed B shards for ``days``, as consecutive daily runs write them.
 
@@ -25,7 +31,9 @@ def run_days(
     jobs whatever the number of days) or, with ``day_by_day``, one day at a
     time with each day's shards written before the next day starts. ``days``
     need not be consecutive: a day's run sees the shards of every earlier day,
-    whichever job wrote them.
+    whichever job wrote them. With ``exports_env`` each day's feed A is also
+    exported as NDJSON, and the last day's feed B as the fixed-name CSV (each
+    run replaces that file, so earlier days' copies would not survive).
     """
     days = sorted(days)
     if not days:
@@ -46,6 +54,11 @@ def run_days(
     else:
         bf.run_range(store, ledger, days, clicks, pairs, work)
     bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
+    if exports_env is not None:
+        for day in days:
+            feed = store.read_shard(bf.FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
+            daily.export_feed_a(store, feed, day, exports_env)
+        daily.export_feed_b(store, store.read_shard(bf.FEED_B, days[-1], FEED_B_SCHEMA).drop(DAY_COLUMN))
 
 
 def backfill_range(

@@ -214,12 +214,12 @@ def bootstrap_empty_state(spark: SparkSession, tables_dir: str, day: str = DEFAU
     return _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
 
 
-def _export_a(store: ShardStore, feed: DataFrame, day: str, env: str) -> str:
+def export_feed_a(store: ShardStore, feed: DataFrame, day: str, env: str) -> str:
     path = f"{store.root}/exports/outbound/{ndjson_export_name('CM', env, day)}"
     return export_ndjson(feed, path)
 
 
-def _export_b(store: ShardStore, feed: DataFrame) -> str:
+def export_feed_b(store: ShardStore, feed: DataFrame) -> str:
     return export_csv(feed, f"{store.root}/exports/merged/{MERGED_CSV_NAME}")
 
 
@@ -231,7 +231,7 @@ def export_primary_ndjson(
     store = inputs.store("export_primary_ndjson")
     clicks = stored_funnel(inputs, store, day).clicks
     feed = _write_feed_a(store, feeds.primary_feed_rows(clicks, inputs.ledger(store).before(day)), day)
-    return read_ndjson(spark, _export_a(store, feed, day, env), FEED_A_SCHEMA)
+    return read_ndjson(spark, export_feed_a(store, feed, day, env), FEED_A_SCHEMA)
 
 
 def export_merged_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -240,7 +240,7 @@ def export_merged_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     store = inputs.store("export_merged_csv")
     store.write_shard(feeds.merged_click_feed(inputs.events(), day), FEED_B, day, FEED_B_SCHEMA)
     feed = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
-    return read_csv(spark, _export_b(store, feed), FEED_B_SCHEMA)
+    return read_csv(spark, export_feed_b(store, feed), FEED_B_SCHEMA)
 
 
 def run_day(
@@ -257,12 +257,12 @@ def run_day(
     window, activations, clicks = funnel.window, funnel.activations, funnel.clicks
 
     feed_a = _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
-    ndjson = _export_a(store, feed_a, day, env)
+    ndjson = export_feed_a(store, feed_a, day, env)
     ledger.write(feeds.ledger_update(inputs.history(), feed_a), day)
     latest = _latest(clicks, _extract(window, activations))
     store.write_shard(feeds.merged_feed_rows(latest), FEED_B, day, FEED_B_SCHEMA)
     feed_b = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
-    csv = _export_b(store, feed_b)
+    csv = export_feed_b(store, feed_b)
     return {
         "feed_a": store.shard_path(FEED_A, day),
         "ndjson": ndjson,
