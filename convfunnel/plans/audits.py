@@ -221,6 +221,11 @@ def shared_click_users(raw: DataFrame) -> DataFrame:
     )
 
 
+def _sketch_value(col: Column) -> Column:
+    """An injective, never-empty encoding: HLL sketches skip empty strings, but '' is a value here."""
+    return F.concat(F.lit("#"), col)
+
+
 def approx_distinct_users_per_day(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct valid users per UTC day and funnel activity.
 
@@ -238,15 +243,15 @@ def approx_distinct_users_per_day(raw: DataFrame, lg_config_k: int = 14) -> Data
     return (
         rows.where(F.col("activity").isNotNull())
         .groupBy("day", "activity")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(USER, lg_config_k)).alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(F.col(USER)), lg_config_k)).alias("users"))
     )
 
 
 def approx_click_cardinality(raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Approximate distinct primary and secondary click ids per source, all history."""
     return raw.groupBy(SOURCE).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(CLICK, lg_config_k)).alias("primary_ids"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(secondary_click_id(REQUEST), lg_config_k)).alias(
-            "secondary_ids"
-        ),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(F.col(CLICK)), lg_config_k)).alias("primary_ids"),
+        F.hll_sketch_estimate(
+            F.hll_sketch_agg(_sketch_value(secondary_click_id(REQUEST)), lg_config_k)
+        ).alias("secondary_ids"),
     )
