@@ -167,6 +167,21 @@ def as_of_primary_click_feed(
     return feeds.primary_feed_rows(clicks, ledger)
 
 
+def primary_click_feed_deduplicated(
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
+) -> DataFrame:
+    """Feed A computed after collapsing copies and restatements to each conversion's latest version.
+
+    Set beside feed A, it shows how repeated rows change who activates and when:
+    copies inflate the dated-publish count, restatements can move an event.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("primary_click_feed_deduplicated")
+    clicks = stored_funnel(inputs, store, day, inputs.latest_events()).clicks
+    ledger = inputs.ledger_table().where(F.col(DAY_COLUMN) < F.lit(day))
+    return feeds.primary_feed_rows(clicks, ledger)
+
+
 def merged_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Feed B for ``day``: written as the day's shard and returned from it."""
     inputs = Inputs(spark, tables_dir)

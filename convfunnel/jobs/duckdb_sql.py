@@ -260,6 +260,19 @@ SELECT user_id, partition_day FROM ledger_users WHERE partition_day <> '{D}'
 UNION ALL
 SELECT user_id, '{D}' FROM ({_ledger_update('feed')})"""
 
+def _latest_funnel() -> str:
+    latest = f"""latest_rows AS (
+  SELECT * FROM ({_union(_ALL_COLUMNS)})
+  QUALIFY row_number() OVER (PARTITION BY conversionId ORDER BY conversionLastModifiedTimestamp DESC) = 1
+)"""
+    return latest + "," + funnel_ctes().replace(
+        f"ev AS (\n  {_union(_EVENT_COLUMNS, VALID)}\n)",
+        f"ev AS (SELECT source, {_EVENT_COLUMNS} FROM latest_rows WHERE {VALID})",
+    )
+
+
+PRIMARY_CLICK_FEED_DEDUPLICATED_SQL = f"WITH {_latest_funnel()} {_feed_a(D)}"
+
 CONVERSION_PAYLOADS_SQL = f"""WITH {funnel_ctes()}, feed AS ({_feed_a(D)})
 SELECT f.gclid, f.timestampMicros, p.cmAccountId, p.cmConfig.idType AS idType,
        p.cmConfig.conversion.floodlightConfigurationId AS floodlightConfigurationId,

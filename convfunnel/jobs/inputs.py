@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from convfunnel.functions.time import parse_day, utc_instant
 from convfunnel.schema import (
     CLICK,
+    CONVERSION_ID,
     CONVERSION_LOG_TYPES,
     REGIONS,
     DAY_COLUMN,
@@ -23,9 +24,11 @@ from convfunnel.schema import (
 from convfunnel.session import ensure_utc, store_root
 from convfunnel.sources.conversions import (
     consolidate_sources,
+    latest_versions,
     read_table,
     require_columns,
     union_sources,
+    valid_user,
 )
 from convfunnel.sources.store import Ledger, ShardStore
 
@@ -75,6 +78,11 @@ class Inputs:
         """The consolidated event log of valid users."""
         return consolidate_sources(self.sources(visible_at=visible_at))
 
+    def latest_events(self) -> DataFrame:
+        """The event log of valid users over the latest version of each conversion."""
+        sources = self.sources([CONVERSION_ID, MODIFIED, *EVENT_COLUMNS])
+        return latest_versions(sources).where(valid_user())
+
     def raw(self, columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
         """All rows of all sources with a ``source`` column, no user filter."""
         return union_sources(self.sources(columns), columns)

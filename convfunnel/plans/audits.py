@@ -7,7 +7,7 @@ or a hot value never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convfunnel.functions.clicks import secondary_click_id
@@ -171,25 +171,29 @@ def invalid_user_share(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_users_per_day(raw: DataFrame, top: int = 10) -> DataFrame:
+def top_users_per_day(raw: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
     """The ``top`` busiest valid users of each UTC day, ties by user id.
 
-    Rows are counted per (day, user) first; the ranking window then sorts one
-    row per active user of a day, never raw events.
+    Rows are counted per (day, user) first. Ranking then runs in two steps so
+    that no task sorts all users of a busy day: the best ``top`` of each
+    (day, hash bucket of the user) survive, and only those few per bucket are
+    ranked per day. The overall top ``top`` are always among the survivors.
     """
-    from pyspark.sql import Window
-
     counts = (
         raw.where(valid_user() & F.col(TS).isNotNull())
         .groupBy(utc_day().alias("day"), USER)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.partitionBy("day").orderBy(F.desc("rows"), F.asc(USER))
-    return (
-        counts.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= top)
-        .select("day", "rank", USER, "rows")
+    order = [F.desc("rows"), F.asc(USER)]
+    bucket = F.pmod(F.xxhash64(USER), F.lit(buckets))
+    local = Window.partitionBy("day", "_bucket").orderBy(*order)
+    survivors = (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .where(F.col("_local") <= top)
     )
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).select("day", "rank", USER, "rows")
 
 
 def conversion_date_mismatch(raw: DataFrame, activity: str = PUBLISH_ACTIVITY) -> DataFrame:

@@ -96,3 +96,19 @@ def consolidate_sources(
 ) -> DataFrame:
     """One event log from N regional logs, without NULL or placeholder users."""
     return union_sources(sources, columns).where(valid_user(invalid_user=invalid_user))
+
+
+def latest_versions(sources: Mapping[str, DataFrame], columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
+    """One row per conversion id: its latest written version, exact copies collapsed.
+
+    Copies share every column, so which copy survives does not matter; the pick
+    is a grouped maximum of a struct ordered by write time, which combines
+    map-side however many versions an id has. Returns ``source`` plus
+    ``columns``, like :func:`union_sources`.
+    """
+    from convfunnel.schema import CONVERSION_ID, MODIFIED
+
+    columns = list(columns)
+    rows = union_sources(sources, [CONVERSION_ID, MODIFIED, *columns])
+    picked = rows.groupBy(CONVERSION_ID).agg(F.max(F.struct(MODIFIED, SOURCE, *columns)).alias("v"))
+    return picked.select(F.col(f"v.{SOURCE}").alias(SOURCE), *[F.col(f"v.{c}").alias(c) for c in columns])
