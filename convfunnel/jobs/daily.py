@@ -186,7 +186,8 @@ def merged_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     """Feed B for ``day``: written as the day's shard and returned from it."""
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("merged_click_feed")
-    store.write_shard(feeds.merged_click_feed(inputs.events(), day), FEED_B, day, FEED_B_SCHEMA)
+    funnel = stored_funnel(inputs, store, day)
+    store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     return store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
 
 
@@ -253,7 +254,8 @@ def export_merged_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     """Feed B of ``day`` exported as a headerless five-field CSV, read back."""
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("export_merged_csv")
-    store.write_shard(feeds.merged_click_feed(inputs.events(), day), FEED_B, day, FEED_B_SCHEMA)
+    funnel = stored_funnel(inputs, store, day)
+    store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     feed = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
     return read_csv(spark, export_feed_b(store, feed), FEED_B_SCHEMA)
 
@@ -269,13 +271,10 @@ def run_day(
     repaired by rerunning the day.
     """
     funnel = stored_funnel(inputs, store, day)
-    window, activations, clicks = funnel.window, funnel.activations, funnel.clicks
-
-    feed_a = _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
+    feed_a = _write_feed_a(store, feeds.primary_feed_rows(funnel.clicks, ledger.before(day)), day)
     ndjson = export_feed_a(store, feed_a, day, env)
     ledger.write(feeds.ledger_update(inputs.history(), feed_a), day)
-    latest = _latest(clicks, _extract(window, activations))
-    store.write_shard(feeds.merged_feed_rows(latest), FEED_B, day, FEED_B_SCHEMA)
+    store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     feed_b = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
     csv = export_feed_b(store, feed_b)
     return {
