@@ -19,15 +19,15 @@ from convfunnel.schema import (
     EVENT_COLUMNS,
     MODIFIED,
     RUN_START_UTC_HOUR,
+    SOURCE,
     USER,
 )
 from convfunnel.session import ensure_utc, store_root
 from convfunnel.sources.conversions import (
-    consolidate_sources,
     latest_versions,
     read_table,
     require_columns,
-    union_sources,
+    table_path,
     valid_user,
 )
 from convfunnel.sources.store import Ledger, ShardStore
@@ -38,6 +38,9 @@ DEFAULT_FIRST_DAY = "20240108"
 DEFAULT_LAST_DAY = "20240114"
 DEFAULT_ENV = "prod"
 
+# Table-name prefix of the regional conversion logs.
+LOG_PREFIX = "conversions_"
+
 LEDGER_TABLE_TYPES = {USER: T.StringType(), DAY_COLUMN: T.StringType()}
 
 
@@ -58,25 +61,47 @@ class Inputs:
     def sources(
         self, columns: Iterable[str] = EVENT_COLUMNS, visible_at: datetime | None = None
     ) -> dict[str, DataFrame]:
-        """The regional logs; with ``visible_at``, only rows written by then."""
+        """The regional logs, one DataFrame each; with ``visible_at``, only rows written by then."""
         columns = list(columns)
         needed = columns + ([MODIFIED] if visible_at is not None and MODIFIED not in columns else [])
-        sources = {
-            region: require_columns(
-                self.table(f"conversions_{region}"),
-                {c: CONVERSION_LOG_TYPES[c] for c in needed},
-                f"conversions_{region}",
-            )
-            for region in REGIONS
-        }
+        sources = {region: self._checked(region, needed) for region in REGIONS}
         if visible_at is not None:
             cutoff = utc_instant(visible_at)
             sources = {r: df.where(F.col(MODIFIED) <= cutoff) for r, df in sources.items()}
         return sources
 
+    def _checked(self, region: str, columns: list[str]) -> DataFrame:
+        name = f"{LOG_PREFIX}{region}"
+        return require_columns(self.table(name), {c: CONVERSION_LOG_TYPES[c] for c in columns}, name)
+
+    def log(self, columns: Iterable[str] = EVENT_COLUMNS, visible_at: datetime | None = None) -> DataFrame:
+        """All regional logs as one scan, with ``source`` naming each row's table.
+
+        Each table's columns are checked first; the tables are then read
+        together with the checked schema, so the plan has one scan node rather
+        than a union of four. ``source`` comes from the path of the file a row
+        was read from. Repeated rows stay.
+        """
+        columns = list(columns)
+        needed = columns + ([MODIFIED] if visible_at is not None and MODIFIED not in columns else [])
+        for region in REGIONS:
+            self._checked(region, needed)
+        schema = T.StructType([T.StructField(c, CONVERSION_LOG_TYPES[c]) for c in needed])
+        paths = [table_path(self.tables_dir, f"{LOG_PREFIX}{r}") for r in REGIONS]
+        scan = self.spark.read.schema(schema).parquet(*paths)
+        file_path = F.col("_metadata.file_path")
+        source = F.lit(None).cast("string")
+        for region in reversed(REGIONS):
+            table = f"/{LOG_PREFIX}{region}.parquet"
+            hit = file_path.endswith(table) | file_path.contains(table + "/")
+            source = F.when(hit, F.lit(region)).otherwise(source)
+        if visible_at is not None:
+            scan = scan.where(F.col(MODIFIED) <= utc_instant(visible_at))
+        return scan.select(source.alias(SOURCE), *[F.col(c) for c in columns])
+
     def events(self, visible_at: datetime | None = None) -> DataFrame:
         """The consolidated event log of valid users."""
-        return consolidate_sources(self.sources(visible_at=visible_at))
+        return self.log(EVENT_COLUMNS, visible_at).where(valid_user())
 
     def latest_events(self) -> DataFrame:
         """The event log of valid users over the latest version of each conversion."""
@@ -85,11 +110,11 @@ class Inputs:
 
     def raw(self, columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
         """All rows of all sources with a ``source`` column, no user filter."""
-        return union_sources(self.sources(columns), columns)
+        return self.log(columns)
 
     def history(self, visible_at: datetime | None = None) -> DataFrame:
         """User and click of every row ever written, for the ledger update."""
-        return union_sources(self.sources([USER, CLICK], visible_at), [USER, CLICK])
+        return self.log([USER, CLICK], visible_at)
 
     def ledger_table(self) -> DataFrame:
         df = self.table("ledger_users")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from convfunnel.functions.time import parse_day
 from convfunnel.schema import MODIFIED, RUN_START_UTC_HOUR, TS
-from convfunnel.sources.store import ShardStore, path_exists
+from convfunnel.sources.store import path_exists
 
 EVENT_DAY = "event_day"
 
