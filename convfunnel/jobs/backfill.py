@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from convfunnel.functions.time import day_range, next_day
 from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
 from convfunnel.operators.funnel import RUN_DAY
+from convfunnel.plans import analytics as an
 from convfunnel.plans import backfill as bf
 from convfunnel.jobs import daily
 from convfunnel.schema import DAY_COLUMN, FEED_A_SCHEMA, FEED_B_SCHEMA
@@ -23,7 +24,7 @@ def run_days(
     days: Sequence[str],
     day_by_day: bool = False,
     exports_env: str | None = None,
-) -> None:
+) -> DataFrame | None:
     """Feed A, ledger and feed B shards for ``days``, as consecutive daily runs write them.
 
     The funnel of all days is computed in one pass over the events. The ledger
@@ -34,10 +35,12 @@ def run_days(
     whichever job wrote them. With ``exports_env`` each day's feed A is also
     exported as NDJSON, and the last day's feed B as the fixed-name CSV (each
     run replaces that file, so earlier days' copies would not survive).
+    Returns the written attributed clicks of ``days`` (``run_day, user_id,
+    click, activated_at``), or None when there are no days.
     """
     days = sorted(days)
     if not days:
-        return
+        return None
     spark = inputs.spark
     work = f"{store.root}/_work/range-{days[0]}-{days[-1]}"
     funnel = bf.range_funnel(inputs.events(), days[0], days[-1], work)
@@ -59,6 +62,7 @@ def run_days(
             feed = store.read_shard(bf.FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
             daily.export_feed_a(store, feed, day, exports_env)
         daily.export_feed_b(store, store.read_shard(bf.FEED_B, days[-1], FEED_B_SCHEMA).drop(DAY_COLUMN))
+    return clicks
 
 
 def backfill_range(
@@ -100,6 +104,27 @@ def resume_backfill(spark: SparkSession, tables_dir: str, last: str = DEFAULT_LA
     return bf.feed_a_rows(store, day_range(next_day(start), last))
 
 
+def ledger_scope_diff(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = DEFAULT_FIRST_DAY,
+    last: str = DEFAULT_LAST_DAY,
+) -> DataFrame:
+    """Per day of a backfilled range: feed A rows that an all-shards ledger scope would lose.
+
+    The range is backfilled with the earlier-shards scope (a day is suppressed
+    only by shards dated before it). Rerunning a day with every shard as the
+    ledger would also drop the users of that day's own and later shards; this
+    returns those rows with their user and first shard day: ``run_day,
+    user_id, gclid, timestampMicros, first_shard_day``.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("ledger_scope_diff")
+    ledger = inputs.ledger(store)
+    clicks = run_days(inputs, store, ledger, day_range(first, last))
+    return an.ledger_scope_diff(clicks, ledger.shards())
+
+
 def merged_feed_backfill(
     spark: SparkSession,
     tables_dir: str,

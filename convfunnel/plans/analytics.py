@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convfunnel.functions.time import day_bounds, format_at_offset, hours_between
+from convfunnel.functions.time import day_bounds, epoch_micros, format_at_offset, hours_between
 from convfunnel.operators import funnel as fn
 from convfunnel.schema import (
     ACTIVITY,
@@ -241,6 +241,36 @@ def latency_quantiles(latency_by_day: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+def ledger_scope_diff(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Feed A rows that suppressing by every shard drops but suppressing by earlier shards keeps.
+
+    ``clicks`` are the attributed clicks of a range (``run_day, user_id,
+    click, activated_at``) and ``ledger`` all shards after the range was run.
+    A row of day ``D`` is kept by the earlier-shards scope when its user is in
+    no shard dated before ``D``, and dropped by the all-shards scope when its
+    user is in any shard, so the difference is the rows whose user's first
+    shard is dated ``D`` or later: typically the day's own shard, written from
+    that very feed, which is why a rerun under the all-shards scope loses them.
+    The ledger is reduced to one row per user before the join.
+    """
+    firsts = (
+        ledger.where(F.col(USER).isNotNull())
+        .groupBy(USER)
+        .agg(F.min(DAY_COLUMN).alias("first_shard_day"))
+    )
+    return (
+        clicks.join(firsts, USER)
+        .where(F.col("first_shard_day") >= F.col(fn.RUN_DAY))
+        .select(
+            fn.RUN_DAY,
+            USER,
+            F.col("click").alias("gclid"),
+            epoch_micros("activated_at").alias("timestampMicros"),
+            "first_shard_day",
+        )
+    )
+
+
 def ledger_compaction(ledger: DataFrame) -> DataFrame:
     """One row per reported user: first and last shard day, and the number of shards."""
     return (

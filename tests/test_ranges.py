@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from convfunnel.functions.time import day_range
 from convfunnel.jobs import backfill, daily, schedule
-from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
+from convfunnel.plans import feeds
 from convfunnel.schema import CONVERSION_LOG_TYPES, FEED_B_SCHEMA, LEDGER_SCHEMA, REGIONS
-from convfunnel.sources.store import ShardStore
+from convfunnel.sources.store import Ledger, ShardStore
 
 
 def shards(spark, root, table, schema, days):
@@ -128,3 +129,19 @@ def test_scheduler_runs_valid_days(spark, data_root, store):
     written = ShardStore(spark, store).days("feed_a")
     assert written == run_days
     assert ShardStore(spark, store).days("ledger") == run_days
+
+
+def test_ledger_scope_diff_is_the_rerun_loss_of_each_day(spark, data_root, store):
+    """Earlier-shards feed A minus all-shards feed A, day by day, equals the reported rows."""
+    folder = f"{data_root}/sf0.01"
+    diff = backfill.ledger_scope_diff(spark, folder).collect()
+    inputs = Inputs(spark, folder)
+    every_shard = Ledger(ShardStore(spark, store), inputs.ledger_table()).shards()
+    backfilled = shards(spark, store, "feed_a", daily.FEED_A_SCHEMA, day_range(DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY))
+    for day, earlier in backfilled.items():
+        clicks = feeds.day_funnel(inputs.events(), day).clicks
+        rerun = Counter(tuple(r) for r in feeds.primary_feed_rows(clicks, every_shard).collect())
+        got = Counter((r.gclid, r.timestampMicros) for r in diff if r.run_day == day)
+        assert earlier - rerun == got, day
+    assert diff, "the range should hold rows a rerun would lose"
+    assert all(r.first_shard_day >= r.run_day for r in diff)
