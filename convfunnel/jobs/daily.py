@@ -41,19 +41,19 @@ def _event_columns(df: DataFrame) -> DataFrame:
 
 def consolidate_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four regional logs, schema-checked, as one event log of valid users."""
-    return _event_columns(Inputs(spark, tables_dir).events())
+    return _event_columns(Inputs(spark, tables_dir).events(with_source=True))
 
 
 def trailing_window_slice(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Valid-user rows of the seven days up to ``day`` (both bounds included)."""
-    events = Inputs(spark, tables_dir).events()
+    events = Inputs(spark, tables_dir).events(with_source=True)
     return _event_columns(fn.trailing_window(events, day))
 
 
 def suppress_reported(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The run day's window without users of ledger shards dated before it."""
     inputs = Inputs(spark, tables_dir)
-    window = fn.trailing_window(inputs.events(), day)
+    window = fn.trailing_window(inputs.events(with_source=True), day)
     ledger = inputs.ledger_table().where(F.col(DAY_COLUMN) < F.lit(day))
     return _event_columns(_suppress(window, ledger))
 

@@ -74,13 +74,20 @@ class Inputs:
         name = f"{LOG_PREFIX}{region}"
         return require_columns(self.table(name), {c: CONVERSION_LOG_TYPES[c] for c in columns}, name)
 
-    def log(self, columns: Iterable[str] = EVENT_COLUMNS, visible_at: datetime | None = None) -> DataFrame:
-        """All regional logs as one scan, with ``source`` naming each row's table.
+    def log(
+        self,
+        columns: Iterable[str] = EVENT_COLUMNS,
+        visible_at: datetime | None = None,
+        with_source: bool = True,
+    ) -> DataFrame:
+        """All regional logs as one scan; with ``with_source``, ``source`` names each row's table.
 
         Each table's columns are checked first; the tables are then read
         together with the checked schema, so the plan has one scan node rather
         than a union of four. ``source`` comes from the path of the file a row
-        was read from. Repeated rows stay.
+        was read from. Without ``with_source`` the file metadata is not
+        referenced at all: once referenced, the scan produces it for every row
+        even where no later step reads it. Repeated rows stay.
         """
         columns = list(columns)
         needed = columns + ([MODIFIED] if visible_at is not None and MODIFIED not in columns else [])
@@ -89,19 +96,21 @@ class Inputs:
         schema = T.StructType([T.StructField(c, CONVERSION_LOG_TYPES[c]) for c in needed])
         paths = [table_path(self.tables_dir, f"{LOG_PREFIX}{r}") for r in REGIONS]
         scan = self.spark.read.schema(schema).parquet(*paths)
+        if visible_at is not None:
+            scan = scan.where(F.col(MODIFIED) <= utc_instant(visible_at))
+        if not with_source:
+            return scan.select(*[F.col(c) for c in columns])
         file_path = F.col("_metadata.file_path")
         source = F.lit(None).cast("string")
         for region in reversed(REGIONS):
             table = f"/{LOG_PREFIX}{region}.parquet"
             hit = file_path.endswith(table) | file_path.contains(table + "/")
             source = F.when(hit, F.lit(region)).otherwise(source)
-        if visible_at is not None:
-            scan = scan.where(F.col(MODIFIED) <= utc_instant(visible_at))
         return scan.select(source.alias(SOURCE), *[F.col(c) for c in columns])
 
-    def events(self, visible_at: datetime | None = None) -> DataFrame:
-        """The consolidated event log of valid users."""
-        return self.log(EVENT_COLUMNS, visible_at).where(valid_user())
+    def events(self, visible_at: datetime | None = None, with_source: bool = False) -> DataFrame:
+        """The consolidated event log of valid users; ``source`` only when asked for."""
+        return self.log(EVENT_COLUMNS, visible_at, with_source).where(valid_user())
 
     def latest_events(self) -> DataFrame:
         """The event log of valid users over the latest version of each conversion."""
@@ -114,7 +123,7 @@ class Inputs:
 
     def history(self, visible_at: datetime | None = None) -> DataFrame:
         """User and click of every row ever written, for the ledger update."""
-        return self.log([USER, CLICK], visible_at)
+        return self.log([USER, CLICK], visible_at, with_source=False)
 
     def ledger_table(self) -> DataFrame:
         df = self.table("ledger_users")

@@ -89,8 +89,8 @@ def approx_click_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- one run day
 
 
-def _window(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
-    return fn.trailing_window(Inputs(spark, tables_dir).events(), day)
+def _window(spark: SparkSession, tables_dir: str, day: str, with_source: bool = False) -> DataFrame:
+    return fn.trailing_window(Inputs(spark, tables_dir).events(with_source=with_source), day)
 
 
 def _stats(window: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def secondary_id_collisions(spark: SparkSession, tables_dir: str, day: str = DEF
 
 def activations_by_region(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Regional tables holding the activating publish of each activated user."""
-    window = _window(spark, tables_dir, day)
+    window = _window(spark, tables_dir, day, with_source=True)
     return an.activations_by_region(window, fn.repeat_activations(window))
 
 

@@ -36,3 +36,16 @@ def test_ledger_update_reads_two_columns(spark, data_root):
         if "ReadSchema" in line:
             schema = line.split("ReadSchema:")[1]
             assert "conversionTimestamp" not in schema and "floodlightActivity" not in schema
+
+
+def test_scans_produce_file_metadata_only_for_source(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/sf0.01")
+    feed = spark.createDataFrame([("g",)], "gclid string")
+    for df in (
+        feeds.primary_click_feed(inputs.events(), None, "20240114"),
+        feeds.ledger_update(inputs.history(), feed),
+    ):
+        plan = _plan(df)
+        assert "row_index" not in plan and "file_path" not in plan
+    plan = _plan(inputs.raw())
+    assert "file_path" in plan and "row_index" not in plan
