@@ -11,10 +11,17 @@ from convfunnel.schema import USER
 def suppress_reported(df: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows of ``df`` whose user is in no ledger row (exact match).
 
-    An anti-join: NULL ledger users match nothing. The ledger is pruned to its
-    user column, so the join shuffles one string per ledger row at most.
+    NULL ledger users match nothing. The ledger grows with every run day, and
+    an anti-join can only broadcast its right side, so a direct anti-join
+    against the ledger would shuffle the whole ledger once it outgrows the
+    broadcast threshold. Instead the ledger is first semi-joined with the
+    distinct users of ``df`` (the small side, which Spark broadcasts when its
+    size allows), leaving at most one row per candidate user; the anti-join
+    then runs against that small set.
     """
-    return df.join(ledger.select(USER), USER, "left_anti")
+    candidates = df.select(USER).where(F.col(USER).isNotNull()).distinct()
+    hits = ledger.select(USER).join(candidates, USER, "left_semi").distinct()
+    return df.join(hits, USER, "left_anti")
 
 
 def suppress_reported_strict(df: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -49,3 +49,15 @@ def test_scans_produce_file_metadata_only_for_source(spark, data_root):
         assert "row_index" not in plan and "file_path" not in plan
     plan = _plan(inputs.raw())
     assert "file_path" in plan and "row_index" not in plan
+
+
+def test_suppression_scans_the_ledger_without_shuffling_it(spark, data_root):
+    """The ledger meets the day's candidate users in a broadcast semi-join."""
+    inputs = Inputs(spark, f"{data_root}/sf0.01")
+    clicks = feeds.day_funnel(inputs.events(), "20240114").clicks
+    plan = spark._jvm.PythonSQLUtils.explainString(
+        feeds.primary_feed_rows(clicks, inputs.ledger_table())._jdf.queryExecution(), "simple"
+    )
+    ledger_scans = [i for i, line in enumerate(plan.split("\n")) if "ledger_users" in line and "FileScan" in line]
+    assert ledger_scans
+    assert "LeftSemi, BuildRight" in plan
