@@ -34,8 +34,3 @@ def suppress_reported_strict(df: DataFrame, ledger: DataFrame) -> DataFrame:
     has_null = F.broadcast(ledger.where(F.col(USER).isNull()).select(F.lit(1).alias("_n")).limit(1))
     return suppress_reported(df, ledger).join(has_null, how="left_anti")
 
-
-def first_reported_day(df: DataFrame, ledger: DataFrame, day_column: str) -> DataFrame:
-    """Rows of ``df`` whose user the ledger holds, with the smallest shard day holding it."""
-    firsts = ledger.groupBy(USER).agg(F.min(day_column).alias("first_reported_day"))
-    return df.join(firsts, USER)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from convfunnel.functions.time import day_bounds, epoch_micros, format_at_offset, hours_between
 from convfunnel.operators import funnel as fn
+from convfunnel.operators.suppression import suppress_reported
 from convfunnel.schema import (
     ACTIVITY,
     DAY_COLUMN,
@@ -81,15 +82,29 @@ def activations_by_region(window: DataFrame, activations: DataFrame, rules: Funn
     )
 
 
+def _ledger_of(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Ledger rows of the candidates' users only.
+
+    The semi-join's small side (distinct candidate users) can be broadcast, so
+    the ever-growing ledger is scanned rather than shuffled or aggregated whole.
+    """
+    users = candidates.select(USER).where(F.col(USER).isNotNull()).distinct()
+    return ledger.select(USER, DAY_COLUMN).join(users, USER, "left_semi")
+
+
 def suppressed_activations(activations: DataFrame, ledger_before: DataFrame) -> DataFrame:
     """Activated users an earlier shard already reported, with the first such shard day."""
-    firsts = ledger_before.groupBy(USER).agg(F.min(DAY_COLUMN).alias("first_reported_day"))
+    firsts = (
+        _ledger_of(ledger_before, activations)
+        .groupBy(USER)
+        .agg(F.min(DAY_COLUMN).alias("first_reported_day"))
+    )
     return activations.join(firsts, USER).select(USER, "activated_at", "first_reported_day")
 
 
 def null_click_activations(clicks: DataFrame, ledger_before: DataFrame) -> DataFrame:
     """Unsuppressed activated users whose only click at the instant is NULL."""
-    kept = clicks.join(ledger_before.select(USER), USER, "left_anti")
+    kept = suppress_reported(clicks, ledger_before)
     return (
         kept.groupBy(USER)
         .agg(F.count("click").alias("non_null"), F.max("activated_at").alias("activated_at"))
@@ -100,7 +115,7 @@ def null_click_activations(clicks: DataFrame, ledger_before: DataFrame) -> DataF
 
 def ledger_overreach(ledger_shard: DataFrame, activations: DataFrame, ledger_before: DataFrame) -> DataFrame:
     """Users a day's ledger shard records without being that day's unsuppressed activations."""
-    reported = activations.select(USER).join(ledger_before.select(USER), USER, "left_anti")
+    reported = suppress_reported(activations.select(USER), ledger_before)
     return ledger_shard.select(USER).join(reported, USER, "left_anti")
 
 
@@ -253,11 +268,7 @@ def ledger_scope_diff(clicks: DataFrame, ledger: DataFrame) -> DataFrame:
     that very feed, which is why a rerun under the all-shards scope loses them.
     The ledger is reduced to one row per user before the join.
     """
-    firsts = (
-        ledger.where(F.col(USER).isNotNull())
-        .groupBy(USER)
-        .agg(F.min(DAY_COLUMN).alias("first_shard_day"))
-    )
+    firsts = _ledger_of(ledger, clicks).groupBy(USER).agg(F.min(DAY_COLUMN).alias("first_shard_day"))
     return (
         clicks.join(firsts, USER)
         .where(F.col("first_shard_day") >= F.col(fn.RUN_DAY))
