@@ -13,6 +13,7 @@ from convfunnel.jobs.inputs import DEFAULT_DAY, DEFAULT_ENV, Inputs
 from convfunnel.operators import delivery as dv
 from convfunnel.plans import feeds
 from convfunnel.sources.conversions import require_columns
+from convfunnel.sources.store import path_exists
 
 # Default byte cap of one upload batch.
 DEFAULT_MAX_BYTES = 4_000_000
@@ -82,6 +83,15 @@ def size_bounded_batches(
     return batches.select("batch", "gclid", "timestampMicros", "bytes")
 
 
+RECEIPT_COLUMNS = [f.name for f in dv.RECEIPT_SCHEMA.fields]
+ATTEMPT = "attempt"
+STORED_RECEIPT_SCHEMA = T.StructType(list(dv.RECEIPT_SCHEMA.fields) + [T.StructField(ATTEMPT, T.IntegerType())])
+
+
+def _receipts_path(root: str, env: str, day: str) -> str:
+    return f"{root}/receipts/{env}/{day}"
+
+
 def deliver_batches(
     spark: SparkSession,
     tables_dir: str,
@@ -92,14 +102,49 @@ def deliver_batches(
 ) -> DataFrame:
     """Send each batch through ``send`` (default: NDJSON objects in the store's outbox).
 
-    The receipts are written as a table before they are returned, so a rerun
-    can resend exactly the failed batches.
+    The receipts are written as a table (attempt 0, replacing earlier
+    attempts) before they are returned, so ``redeliver_failed_batches`` can
+    resend exactly the failed batches.
     """
     inputs = Inputs(spark, tables_dir)
     batches = _batches(inputs, day, env, max_bytes, "deliver_batches")
     store = inputs.store("deliver_batches")
     sender = send or dv.FolderSender(f"{store.root}/outbox/{env}/{day}")
-    receipts = dv.deliver_batches(batches, sender)
-    path = f"{store.root}/receipts/{env}/{day}"
-    receipts.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    receipts = dv.deliver_batches(batches, sender).withColumn(ATTEMPT, F.lit(0))
+    path = _receipts_path(store.root, env, day)
+    receipts.write.mode("overwrite").partitionBy(ATTEMPT).parquet(path)
+    return spark.read.schema(STORED_RECEIPT_SCHEMA).parquet(path).select(*RECEIPT_COLUMNS)
+
+
+def redeliver_failed_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = DEFAULT_DAY,
+    env: str = DEFAULT_ENV,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    send=None,
+) -> DataFrame:
+    """Resend the batches of ``day`` whose latest receipt failed, or that have none.
+
+    Batch ids depend only on the records, so the recomputed batches match the
+    ones the receipts name. The new receipts are written as the next attempt
+    beside the earlier ones and returned with ``attempt``; once every batch
+    is sent, a further call sends nothing. Without any receipts (no delivery
+    yet, or one stopped before writing them) every batch is sent, which keeps
+    delivery at least once.
+    """
+    inputs = Inputs(spark, tables_dir)
+    batches = _batches(inputs, day, env, max_bytes, "redeliver_failed_batches")
+    store = inputs.store("redeliver_failed_batches")
+    sender = send or dv.FolderSender(f"{store.root}/outbox/{env}/{day}")
+    path = _receipts_path(store.root, env, day)
+    attempt = 0
+    if path_exists(spark, path):
+        earlier = spark.read.schema(STORED_RECEIPT_SCHEMA).parquet(path)
+        last = earlier.agg(F.max(ATTEMPT)).first()[0]
+        if last is not None:
+            attempt = last + 1
+            batches = dv.outstanding_batches(batches, earlier)
+    target = f"{path}/{ATTEMPT}={attempt}"
+    dv.deliver_batches(batches, sender).write.mode("overwrite").parquet(target)
+    return spark.read.schema(dv.RECEIPT_SCHEMA).parquet(target).withColumn(ATTEMPT, F.lit(attempt))

@@ -138,6 +138,18 @@ def deliver_batches(batches: DataFrame, send: Callable[[int, list[str]], str]) -
     return batches.select("batch", "line", "bytes").groupBy("batch").applyInPandas(run, RECEIPT_SCHEMA)
 
 
+def outstanding_batches(batches: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Records of batches whose latest receipt is not ``sent``, or that have no receipt.
+
+    ``receipts`` holds every delivery attempt (``batch, status, attempt``); a
+    batch counts as delivered once its most recent attempt says so. Receipts
+    are one row per batch and attempt, so the anti-join's right side is small.
+    """
+    latest = receipts.groupBy("batch").agg(F.max_by("status", "attempt").alias("status"))
+    delivered = latest.where(F.col("status") == F.lit("sent")).select("batch")
+    return batches.join(delivered, "batch", "left_anti")
+
+
 class FolderSender:
     """Writes each batch as one NDJSON object in a folder (local or any pyarrow filesystem).
 
@@ -172,6 +184,7 @@ __all__ = [
     "FolderSender",
     "conversion_payloads",
     "deliver_batches",
+    "outstanding_batches",
     "payload_line",
     "profile_problems",
     "receipt_summary",

@@ -43,3 +43,28 @@ def test_a_failing_sender_gives_failed_receipts(spark, data_root, store):
 
 def test_unknown_environment_gives_no_payloads(spark, data_root, store):
     assert delivery.conversion_payloads(spark, f"{data_root}/sf0.01", env="nowhere").count() == 0
+
+
+def test_redelivery_resends_exactly_the_failed_batches(spark, data_root, store):
+    folder = f"{data_root}/sf0.01"
+
+    def flaky(batch, lines):
+        if batch % 2:
+            raise TimeoutError("made-up timeout for this test")
+        return "sent"
+
+    first = delivery.deliver_batches(spark, folder, max_bytes=700, send=flaky).collect()
+    failed = {r.batch for r in first if r.status != "sent"}
+    assert failed and len(failed) < len(first)
+    resent = delivery.redeliver_failed_batches(spark, folder, max_bytes=700).collect()
+    assert {r.batch for r in resent} == failed
+    assert {r.status for r in resent} == {"sent"} and {r.attempt for r in resent} == {1}
+    assert sum(r.rows for r in resent) == sum(r.rows for r in first if r.batch in failed)
+    assert delivery.redeliver_failed_batches(spark, folder, max_bytes=700).count() == 0
+
+
+def test_redelivery_without_receipts_sends_every_batch(spark, data_root, store):
+    folder = f"{data_root}/sf0.01"
+    resent = delivery.redeliver_failed_batches(spark, folder, max_bytes=700).collect()
+    batches = {r.batch for r in delivery.size_bounded_batches(spark, folder, max_bytes=700).collect()}
+    assert {r.batch for r in resent} == batches and {r.attempt for r in resent} == {0}
