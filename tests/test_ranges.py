@@ -131,9 +131,10 @@ def test_scheduler_runs_valid_days(spark, data_root, store):
     assert ShardStore(spark, store).days("ledger") == run_days
 
 
-def test_ledger_scope_diff_is_the_rerun_loss_of_each_day(spark, data_root, store):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ledger_scope_diff_is_the_rerun_loss_of_each_day(spark, data_root, store, scale):
     """Earlier-shards feed A minus all-shards feed A, day by day, equals the reported rows."""
-    folder = f"{data_root}/sf0.01"
+    folder = f"{data_root}/{scale}"
     diff = backfill.ledger_scope_diff(spark, folder).collect()
     inputs = Inputs(spark, folder)
     every_shard = Ledger(ShardStore(spark, store), inputs.ledger_table()).shards()
