@@ -122,6 +122,8 @@ def ledger_scope_diff(
     store = inputs.store("ledger_scope_diff")
     ledger = inputs.ledger(store)
     clicks = run_days(inputs, store, ledger, day_range(first, last))
+    if clicks is None:
+        clicks = spark.createDataFrame([], f"{RUN_DAY} string, user_id string, click string, activated_at timestamp")
     return an.ledger_scope_diff(clicks, ledger.shards())
 
 
