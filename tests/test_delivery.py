@@ -68,3 +68,23 @@ def test_redelivery_without_receipts_sends_every_batch(spark, data_root, store):
     resent = delivery.redeliver_failed_batches(spark, folder, max_bytes=700).collect()
     batches = {r.batch for r in delivery.size_bounded_batches(spark, folder, max_bytes=700).collect()}
     assert {r.batch for r in resent} == batches and {r.attempt for r in resent} == {0}
+
+
+def test_the_latest_attempt_decides_what_is_outstanding(spark):
+    from convfunnel.operators.delivery import outstanding_batches
+
+    batches = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (4, "e")], "batch long, line string"
+    )
+    receipts = spark.createDataFrame(
+        [
+            (1, "failed: TimeoutError", 0),
+            (1, "sent", 1),  # failed, then sent: done
+            (2, "sent", 0),
+            (2, "failed: TimeoutError", 1),  # a later attempt failed: resend
+            (3, "failed: TimeoutError", 0),
+        ],
+        "batch long, status string, attempt int",
+    )
+    rows = sorted(tuple(r) for r in outstanding_batches(batches, receipts).collect())
+    assert rows == [(2, "c"), (3, "d"), (4, "e"), (4, "e")]
