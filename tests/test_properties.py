@@ -12,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
+from convfunnel.operators.suppression import suppress_reported
 from convfunnel.plans import feeds
 from convfunnel.schema import EVENT_COLUMNS, PUBLISH_ACTIVITY, REGIONS, SIGNUP_ACTIVITY
 from convfunnel.sources.conversions import consolidate_sources, union_sources
@@ -103,3 +104,17 @@ def test_feed_and_ledger_follow_the_rules(spark, rows, reported):
     merged = [("na", *r[1:]) for r in rows]
     one = consolidate_sources(frames(spark, merged, REGIONS), EVENT_COLUMNS)
     assert Counter(tuple(r) for r in feeds.primary_click_feed(one, ledger, DAY).collect()) == got
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(USERS), st.sampled_from(CLICKS)), max_size=12),
+    ledger=st.lists(st.sampled_from(USERS), max_size=8),
+)
+def test_suppression_equals_a_plain_anti_join(spark, rows, ledger):
+    """Random rows and ledgers made up for the test, with NULL and repeated users."""
+    df = spark.createDataFrame(rows, "user_id string, click string")
+    shards = spark.createDataFrame([(u, "20240101") for u in ledger], "user_id string, partition_day string")
+    got = Counter(tuple(r) for r in suppress_reported(df, shards).collect())
+    reported = {u for u in ledger if u is not None}
+    assert got == Counter(r for r in rows if r[0] is None or r[0] not in reported)
