@@ -8,10 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convfunnel.llm import line_frequency, mixing, packing, quality_rules, setsketch, token_files
+from convfunnel.llm import (
+    compression_quality,
+    line_frequency,
+    mixing,
+    packing,
+    quality_rules,
+    setsketch,
+    sharding,
+    token_files,
+    toxic_segments,
+    vector_graph,
+)
+from convfunnel.llm.calibration import labelled_texts
 from convfunnel.llm.tables import read, stored
 from convfunnel.session import run_folder
 
@@ -21,6 +33,42 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document's labels are kept for tests: one part of a hash of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def _predicted(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scores.withColumns({"held_out": held_out, "predicted": (F.col("score") >= least).cast("int")})
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and the audited recall of the search."""
+    vectors = read(spark, tables_dir, "embeddings")
+    found = stored(vector_graph.near_duplicate_vectors(vectors, least=0.93), "vector-links")
+    return found.withColumn("recall", F.lit(vector_graph.audited_recall(vectors, found, least=0.93)))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by compression, learnt from 4,000 labelled texts at most."""
+    docs, held_out = read(spark, tables_dir, "documents"), _held_out(3, 1)
+    labelled = labelled_texts(docs, read(spark, tables_dir, "labels").filter(~held_out), "quality", most=4000)
+    return _predicted(compression_quality.compression_scores(docs, labelled), held_out, least=0.5)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by its worst passages, learnt from 20,000 labelled texts at most."""
+    docs, held_out = read(spark, tables_dir, "documents"), _held_out(4, 2)
+    labelled = labelled_texts(docs, read(spark, tables_dir, "labels").filter(~held_out), "toxic", most=20_000)
+    return _predicted(toxic_segments.toxicity_scores(docs, labelled), held_out, least=0.3)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards whose document counts differ by one at most, equal texts together."""
+    dealt = sharding.shard_documents(read(spark, tables_dir, "documents"), shards=24)
+    return dealt.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return setsketch.near_duplicates(read(spark, tables_dir, "documents"), percent=85)
