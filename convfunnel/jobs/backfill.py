@@ -33,8 +33,8 @@ def run_days(
     time with each day's shards written before the next day starts. ``days``
     need not be consecutive: a day's run sees the shards of every earlier day,
     whichever job wrote them. With ``exports_env`` each day's feed A is also
-    exported as NDJSON, and the last day's feed B as the fixed-name CSV (each
-    run replaces that file, so earlier days' copies would not survive).
+    exported as NDJSON, and feed B of the store's newest day as the fixed-name
+    CSV, so that rerunning an older day leaves the newest export in place.
     Returns the written attributed clicks of ``days`` (``run_day, user_id,
     click, activated_at``), or None when there are no days.
     """
@@ -42,10 +42,12 @@ def run_days(
     if not days:
         return None
     spark = inputs.spark
-    work = f"{store.root}/_work/range-{days[0]}-{days[-1]}"
+    work = store.work_path(f"range-{days[0]}-{days[-1]}")
     funnel = bf.range_funnel(inputs.events(), days[0], days[-1], work)
     clicks = funnel.clicks.where(F.col(RUN_DAY).isin(days))
     pairs = bf.materialize(bf.click_users(inputs.history(), clicks), f"{work}/click_users")
+    # Feed B comes first: a day's ledger shard says that all its shards are there.
+    bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
     if day_by_day:
         bf.fold_ledger(
             store,
@@ -56,12 +58,12 @@ def run_days(
         )
     else:
         bf.run_range(store, ledger, days, clicks, pairs, work)
-    bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
     if exports_env is not None:
         for day in days:
             feed = store.read_shard(bf.FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
             daily.export_feed_a(store, feed, day, exports_env)
-        daily.export_feed_b(store, store.read_shard(bf.FEED_B, days[-1], FEED_B_SCHEMA).drop(DAY_COLUMN))
+        if days[-1] == store.days(bf.FEED_B)[-1]:
+            daily.export_feed_b(store, store.read_shard(bf.FEED_B, days[-1], FEED_B_SCHEMA).drop(DAY_COLUMN))
     return clicks
 
 
@@ -137,7 +139,7 @@ def merged_feed_backfill(
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("merged_feed_backfill")
     days = day_range(first, last)
-    work = f"{store.root}/_work/merged-{first}-{last}"
+    work = store.work_path(f"merged-{first}-{last}")
     funnel = bf.range_funnel(inputs.events(), first, last, work)
     bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
     return bf.feed_b_rows(store, days)

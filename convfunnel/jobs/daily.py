@@ -113,8 +113,8 @@ def stored_funnel(inputs: Inputs, store: ShardStore, day: str, events: DataFrame
     """
     spark = inputs.spark
     funnel = feeds.day_funnel(inputs.events() if events is None else events, day, DEFAULT_RULES)
-    path = f"{store.root}/_work/{day}/clicks"
-    funnel.clicks.write.mode("overwrite").parquet(path)
+    path = store.work_path(f"{day}/clicks")
+    funnel.clicks.write.parquet(path)
     clicks = spark.read.schema(funnel.clicks.schema).parquet(path)
     activations = clicks.select(USER, "activated_at").distinct()
     return feeds.DayFunnel(funnel.window, activations, clicks)

@@ -13,7 +13,7 @@ from convfunnel.jobs.inputs import DEFAULT_DAY, DEFAULT_ENV, Inputs
 from convfunnel.operators import delivery as dv
 from convfunnel.plans import feeds
 from convfunnel.sources.conversions import require_columns
-from convfunnel.sources.store import path_exists
+from convfunnel.sources.store import ShardStore, path_exists, qualified
 
 # Default byte cap of one upload batch.
 DEFAULT_MAX_BYTES = 4_000_000
@@ -92,6 +92,24 @@ def _receipts_path(root: str, env: str, day: str) -> str:
     return f"{root}/receipts/{env}/{day}"
 
 
+BATCH_SCHEMA = "batch bigint, line string, bytes bigint"
+
+
+def _batches_path(root: str, env: str, day: str) -> str:
+    return f"{root}/batches/{env}/{day}"
+
+
+def _store_batches(store: ShardStore, batches: DataFrame, env: str, day: str) -> DataFrame:
+    """Write the batches of a day's first delivery; every later attempt resends from this table."""
+    path = _batches_path(store.root, env, day)
+    batches.select("batch", "line", "bytes").write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(BATCH_SCHEMA).parquet(path)
+
+
+def _outbox(store: ShardStore, env: str, day: str) -> dv.FolderSender:
+    return dv.FolderSender(qualified(store.spark, f"{store.root}/outbox/{env}/{day}"))
+
+
 def deliver_batches(
     spark: SparkSession,
     tables_dir: str,
@@ -102,14 +120,14 @@ def deliver_batches(
 ) -> DataFrame:
     """Send each batch through ``send`` (default: NDJSON objects in the store's outbox).
 
-    The receipts are written as a table (attempt 0, replacing earlier
-    attempts) before they are returned, so ``redeliver_failed_batches`` can
-    resend exactly the failed batches.
+    The batches are written before they are sent, and their receipts before
+    they are returned (attempt 0, replacing earlier attempts), so
+    ``redeliver_failed_batches`` can resend exactly what failed.
     """
     inputs = Inputs(spark, tables_dir)
-    batches = _batches(inputs, day, env, max_bytes, "deliver_batches")
     store = inputs.store("deliver_batches")
-    sender = send or dv.FolderSender(f"{store.root}/outbox/{env}/{day}")
+    batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "deliver_batches"), env, day)
+    sender = send or _outbox(store, env, day)
     receipts = dv.deliver_batches(batches, sender).withColumn(ATTEMPT, F.lit(0))
     path = _receipts_path(store.root, env, day)
     receipts.write.mode("overwrite").partitionBy(ATTEMPT).parquet(path)
@@ -126,17 +144,21 @@ def redeliver_failed_batches(
 ) -> DataFrame:
     """Resend the batches of ``day`` whose latest receipt failed, or that have none.
 
-    Batch ids depend only on the records, so the recomputed batches match the
-    ones the receipts name. The new receipts are written as the next attempt
+    The batches are those written at the first delivery, so rows that arrived
+    since change nothing. The new receipts are written as the next attempt
     beside the earlier ones and returned with ``attempt``; once every batch
     is sent, a further call sends nothing. Without any receipts (no delivery
     yet, or one stopped before writing them) every batch is sent, which keeps
     delivery at least once.
     """
     inputs = Inputs(spark, tables_dir)
-    batches = _batches(inputs, day, env, max_bytes, "redeliver_failed_batches")
     store = inputs.store("redeliver_failed_batches")
-    sender = send or dv.FolderSender(f"{store.root}/outbox/{env}/{day}")
+    written = _batches_path(store.root, env, day)
+    if path_exists(spark, f"{written}/_SUCCESS"):
+        batches = spark.read.schema(BATCH_SCHEMA).parquet(written)
+    else:
+        batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "redeliver_failed_batches"), env, day)
+    sender = send or _outbox(store, env, day)
     path = _receipts_path(store.root, env, day)
     attempt = 0
     if path_exists(spark, path):

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from convfunnel.functions.time import day_range
 from convfunnel.jobs.inputs import Inputs
 from convfunnel.operators import funnel as fn
 from convfunnel.plans import backfill as bf
-from convfunnel.schema import CLICK, DAY_COLUMN, DEFAULT_RULES, MODIFIED, USER
+from convfunnel.schema import ACTIVITY, CLICK, DATE, DAY_COLUMN, DEFAULT_RULES, MODIFIED, SOURCE, TS, USER
 from convfunnel.sources.conversions import valid_user
-from convfunnel.sources.store import ShardStore
+from convfunnel.sources.store import Ledger, ShardStore
 from convfunnel.streaming.activity_counts import hourly_counts
 from convfunnel.streaming.run_days import DayCloser, staged_window_rows, visible_to_run_day
 from convfunnel.streaming.sources import stream_conversions
@@ -20,6 +21,7 @@ ACTIVATION_DAYS = ("20231202", "20240301")
 SUPPRESSED_DAYS = ("20240101", "20240301")
 
 ACTIVATIONS = "activations"
+ACTIVATION_SCHEMA = T.StructType([T.StructField(USER, T.StringType()), T.StructField("activated_at", T.TimestampType())])
 
 
 def _visible_window(staged: DataFrame, days: list[str]) -> DataFrame:
@@ -28,9 +30,15 @@ def _visible_window(staged: DataFrame, days: list[str]) -> DataFrame:
     return window.where(F.col(fn.RUN_DAY).isin(days) & visible_to_run_day(fn.RUN_DAY))
 
 
-def _drive(spark: SparkSession, tables_dir: str, store: ShardStore, name: str, days, close, closed) -> None:
+# Columns that closing a day reads; the others are not staged.
+STAGED = (SOURCE, USER, ACTIVITY, TS, CLICK, DATE, MODIFIED)
+# New files per region in one micro-batch at most.
+MAX_FILES = 1000
+
+
+def _drive(spark: SparkSession, tables_dir: str, store: ShardStore, name: str, days, close, closed) -> DayCloser:
     """Run the stream to the end of the available input, closing days as it goes."""
-    stream = stream_conversions(spark, tables_dir)
+    stream = stream_conversions(spark, tables_dir, max_files=MAX_FILES).select(*STAGED)
     closer = DayCloser(spark, f"{store.root}/_streams/{name}", days, close, closed, stream.schema)
     query = (
         stream.writeStream.foreachBatch(closer)
@@ -39,7 +47,7 @@ def _drive(spark: SparkSession, tables_dir: str, store: ShardStore, name: str, d
         .start()
     )
     query.awaitTermination()
-    closer.finish()
+    return closer
 
 
 def streaming_activation_feed(
@@ -48,15 +56,21 @@ def streaming_activation_feed(
     first: str = ACTIVATION_DAYS[0],
     last: str = ACTIVATION_DAYS[1],
 ) -> DataFrame:
-    """Repeat activations of every run day, each computed on the rows visible at its close."""
+    """Repeat activations of every run day, each computed on the rows visible at its close.
+
+    Days that the input has not yet passed are provisional: a later call over
+    more input computes them anew.
+    """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("streaming_activation_feed")
     days = day_range(first, last)
 
-    def close(due: list[str], staged: DataFrame) -> None:
+    def activations(due: list[str], staged: DataFrame) -> DataFrame:
         acts = fn.repeat_activations(_visible_window(staged, due), keys=fn.DAY_USER_KEYS)
-        out = acts.select(USER, "activated_at", F.col(fn.RUN_DAY).alias(DAY_COLUMN))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        return acts.select(USER, "activated_at", F.col(fn.RUN_DAY).alias(DAY_COLUMN))
+
+    def close(due: list[str], staged: DataFrame) -> None:
+        activations(due, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             DAY_COLUMN
         ).parquet(store.table_root(ACTIVATIONS))
         present = set(store.days(ACTIVATIONS))
@@ -65,13 +79,13 @@ def streaming_activation_feed(
             if day not in present:
                 empty.write.mode("overwrite").parquet(store.shard_path(ACTIVATIONS, day))
 
-    _drive(spark, tables_dir, store, "activation_feed", days, close, lambda: store.days(ACTIVATIONS))
-    return (
-        spark.read.schema("user_id string, activated_at timestamp, partition_day string")
-        .parquet(store.table_root(ACTIVATIONS))
-        .where(F.col(DAY_COLUMN).isin(days))
-        .select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), USER, "activated_at")
-    )
+    closer = _drive(spark, tables_dir, store, "activation_feed", days, close, lambda: store.days(ACTIVATIONS))
+    out = store.read(ACTIVATIONS, ACTIVATION_SCHEMA).where(F.col(DAY_COLUMN).isin(days))
+    open_days = closer.open_days()
+    if open_days:
+        provisional = activations(open_days, closer.staged())
+        out = out.unionByName(bf.materialize(provisional, store.work_path("provisional")))
+    return out.select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), USER, "activated_at")
 
 
 def streaming_suppressed_feed(
@@ -83,15 +97,17 @@ def streaming_suppressed_feed(
     """Feed A emitted as each run day closes, with its ledger shard folded into the state.
 
     The state is the ledger: the given shards plus one shard per closed day,
-    kept as a table so it survives restarts.
+    kept as a table so it survives restarts. Days that the input has not yet
+    passed are provisional: their rows are returned, but their shards do not
+    enter the ledger.
     """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("streaming_suppressed_feed")
     ledger = inputs.ledger(store)
     days = day_range(first, last)
-    work = f"{store.root}/_work/streaming"
 
-    def close(due: list[str], staged: DataFrame) -> None:
+    def emit(store: ShardStore, ledger: Ledger, due: list[str], staged: DataFrame) -> None:
+        work = store.work_path(f"streaming-{due[0]}")
         window = _visible_window(staged, due)
         keys = fn.DAY_USER_KEYS
         acts = bf.materialize(fn.repeat_activations(window, keys=keys), f"{work}/activations")
@@ -107,12 +123,21 @@ def streaming_suppressed_feed(
         # A day's ledger update sees the pairs written by its close.
         bf.run_range(store, ledger, due, clicks, pairs, work, visible=lambda: visible_to_run_day(fn.RUN_DAY))
 
+    def close(due: list[str], staged: DataFrame) -> None:
+        emit(store, ledger, due, staged)
+
     def closed() -> list[str]:
         wanted = set(days)
         return [d for d in store.days("ledger") if d in wanted]
 
-    _drive(spark, tables_dir, store, "suppressed_feed", days, close, closed)
-    return bf.feed_a_rows(store, days)
+    closer = _drive(spark, tables_dir, store, "suppressed_feed", days, close, closed)
+    open_days = closer.open_days()
+    rows = bf.feed_a_rows(store, [d for d in days if d not in open_days])
+    if open_days:
+        provisional = ShardStore(spark, store.work_path("provisional"))
+        emit(provisional, Ledger(provisional, ledger.shards()), open_days, closer.staged())
+        rows = rows.unionByName(bf.feed_a_rows(provisional, open_days))
+    return rows
 
 
 def streaming_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

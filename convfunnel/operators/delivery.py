@@ -165,6 +165,9 @@ class FolderSender:
         folder = self.folder
         if folder.startswith("file:") and "://" not in folder:
             folder = folder[len("file:"):]
+        for scheme in ("s3a://", "s3n://"):  # Hadoop's names for the same store
+            if folder.startswith(scheme):
+                folder = "s3://" + folder[len(scheme):]
         if "://" in folder:
             filesystem, base = fs.FileSystem.from_uri(folder)
         else:
@@ -176,10 +179,6 @@ class FolderSender:
         return "sent"
 
 
-def receipt_summary(receipts: DataFrame) -> DataFrame:
-    return receipts.select("batch", "rows", "bytes", "status")
-
-
 __all__ = [
     "FolderSender",
     "conversion_payloads",
@@ -187,6 +186,5 @@ __all__ = [
     "outstanding_batches",
     "payload_line",
     "profile_problems",
-    "receipt_summary",
     "size_bounded_batches",
 ]

@@ -1,10 +1,9 @@
 """The repeat-activation funnel: window, anchors, follow-ups, activations, clicks.
 
-The funnel is written as grouped aggregates and equi-joins rather than as
-window functions over ``partitionBy(user)``: one monitoring account can hold a
-large share of all rows, and a window partition cannot be split, whereas
-aggregates combine map-side and adaptive execution splits skewed join
-partitions.
+One monitoring account can hold a large share of all rows, so no step gathers a
+user's rows in one task: aggregates combine map-side, publishes are summed per
+hour before they are joined by user, and raw rows are only joined by user and
+time.
 """
 
 from __future__ import annotations
@@ -80,6 +79,10 @@ def signup_anchors(
     )
 
 
+def _hour(column: str) -> Column:
+    return F.floor(F.unix_micros(column) / F.lit(3_600_000_000)).cast("int")
+
+
 def publish_stats(
     window: DataFrame,
     anchors: DataFrame,
@@ -90,21 +93,44 @@ def publish_stats(
 
     Returns ``keys..., anchor, first_publish, last_publish, dated, publishes``
     where ``dated`` counts rows with a non-NULL conversion date and
-    ``publishes`` counts all qualifying rows, repeats included.
+    ``publishes`` counts all qualifying rows, repeats included. Publishes are
+    summed per hour before the join, which then gets at most one row per key and
+    hour of the window, however many publishes a user has.
     """
     publishes = window.where(F.col(ACTIVITY) == F.lit(rules.publish_activity)).select(
-        *keys, TS, DATE
+        *keys, TS, DATE, _hour(TS).alias("_hour")
     )
-    return (
-        publishes.join(anchors, list(keys))
+    summary = (
+        F.min(TS).alias("first_publish"),
+        F.max(TS).alias("last_publish"),
+        F.count(DATE).alias("dated"),
+        F.count(F.lit(1)).alias("publishes"),
+    )
+    anchor_hours = anchors.withColumn("_anchor_hour", _hour("anchor"))
+    # Hours after the anchor's hour count whole; only that hour needs its rows one by one.
+    later = (
+        publishes.groupBy(*keys, "_hour")
+        .agg(*summary)
+        .join(anchor_hours, list(keys))
+        .where(F.col("_hour") > F.col("_anchor_hour"))
+    )
+    same_hour = (
+        publishes.join(anchor_hours.withColumnRenamed("_anchor_hour", "_hour"), [*keys, "_hour"])
         .where(F.col(TS) > F.col("anchor"))
+        .groupBy(*keys, "_hour", "anchor")
+        .agg(*summary)
+    )
+    columns = [*keys, "anchor", "first_publish", "last_publish", "dated", "publishes"]
+    return (
+        later.select(*columns)
+        .unionByName(same_hour.select(*columns))
         .groupBy(*keys)
         .agg(
             F.min("anchor").alias("anchor"),
-            F.min(TS).alias("first_publish"),
-            F.max(TS).alias("last_publish"),
-            F.count(DATE).alias("dated"),
-            F.count(F.lit(1)).alias("publishes"),
+            F.min("first_publish").alias("first_publish"),
+            F.max("last_publish").alias("last_publish"),
+            F.sum("dated").alias("dated"),
+            F.sum("publishes").alias("publishes"),
         )
     )
 

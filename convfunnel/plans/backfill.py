@@ -127,12 +127,6 @@ def fold_ledger(
             after_day(day, written.drop(DAY_COLUMN))
 
 
-def write_day_shards(store: ShardStore, table: str, rows: DataFrame, days: Sequence[str], schema) -> None:
-    """Replace the shard of every day in ``days`` from ``rows`` (which has ``run_day``)."""
-    for day in days:
-        store.write_shard(rows.where(F.col(fn.RUN_DAY) == F.lit(day)), table, day, schema)
-
-
 def feed_a_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
     """Feed A shards of ``days`` with their run day."""
     return (
@@ -163,7 +157,7 @@ def write_shards_by_day(
     spark = store.spark
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     out = rows.where(F.col(fn.RUN_DAY).isin(list(days))).select(*cols, F.col(fn.RUN_DAY).alias(DAY_COLUMN))
-    work = f"{store.root}/_work/shards-{table}-{days[0]}-{days[-1]}"
+    work = store.work_path(f"shards-{table}-{days[0]}-{days[-1]}")
     out.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(work)
     staged = ShardStore(spark, work.rsplit("/", 1)[0])
     present = set(staged.days(work.rsplit("/", 1)[1]))

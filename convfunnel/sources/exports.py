@@ -45,5 +45,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    opts = dict(_CSV_OPTIONS, emptyValue="")
+    # An empty field takes the null value and a quoted one the empty value, so the two must differ.
+    opts = dict(_CSV_OPTIONS, emptyValue="", nullValue="\x00", multiLine="true")
     return spark.read.schema(schema).options(**opts).csv(path)

@@ -8,6 +8,8 @@ result has none), and other shards are never touched.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark resolves it to."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
@@ -31,12 +39,21 @@ def with_day(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(DAY_COLUMN, T.StringType())])
 
 
+# Day of the shard that only gives an empty table its schema on disk.
+SCHEMA_DAY = "00000000"
+
+
 class ShardStore:
     """A folder of day-sharded tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._run = uuid.uuid4().hex[:12]
+
+    def work_path(self, name: str) -> str:
+        """A place for an intermediate table of this run only; no other run overwrites it."""
+        return f"{self.root}/_work/{self._run}/{name}"
 
     def table_root(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -53,16 +70,15 @@ class ShardStore:
         found = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
+            if status.isDirectory() and name.startswith(prefix) and name != prefix + SCHEMA_DAY:
                 found.append(name[len(prefix):])
         return sorted(found)
 
     def init_table(self, table: str, schema: T.StructType) -> str:
-        """Create an empty typed table unless it exists, so a first read finds it."""
+        """Create an empty table unless it exists; one file without rows holds its schema."""
         root = self.table_root(table)
         if not path_exists(self.spark, root):
-            empty = self.spark.createDataFrame([], with_day(schema))
-            empty.write.mode("ignore").partitionBy(DAY_COLUMN).parquet(root)
+            self.write_shard(self.spark.createDataFrame([], schema), table, SCHEMA_DAY, schema)
         return root
 
     def write_shard(self, df: DataFrame, table: str, day: str, schema: T.StructType) -> str:

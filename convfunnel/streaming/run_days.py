@@ -2,11 +2,13 @@
 
 Run day ``D`` closes at its scheduled start (``D`` 19:00 UTC). A row is visible
 to ``D`` when it was written by then. Each micro-batch is staged as a table
-(keyed by batch id, so a replayed batch overwrites itself), the arrival
-watermark advances to the newest write time seen, and every day whose close
-time the watermark has passed is closed by a batch computation over the
-staged rows visible to it. A closed day's output shard doubles as the record
-that it is closed, so a restarted query neither repeats nor skips a day.
+(keyed by batch id, so a replayed batch overwrites itself). The arrival
+watermark is the newest write time that every region has reached, so a late
+region holds days open, and every day whose close time it has passed is closed
+by a batch computation over the staged rows visible to it. A closed day's output
+shard doubles as the record that it is closed, so a restarted query neither
+repeats nor skips a day. Days still open when the input ends are only
+provisional: they are returned, but not recorded as closed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convfunnel.functions.time import parse_day
-from convfunnel.schema import MODIFIED, RUN_START_UTC_HOUR, TS
+from convfunnel.schema import MODIFIED, REGIONS, RUN_START_UTC_HOUR, SOURCE, TS
 from convfunnel.sources.store import path_exists
 
 EVENT_DAY = "event_day"
@@ -80,10 +82,12 @@ class DayCloser:
     def watermark(self) -> datetime | None:
         if not path_exists(self.spark, self.marks_path):
             return None
-        row = self.spark.read.parquet(self.marks_path).agg(
-            F.date_format(F.max("mark"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")
+        marks = self.spark.read.parquet(self.marks_path).groupBy(SOURCE).agg(F.max("mark").alias("mark"))
+        row = marks.where(F.col("mark").isNotNull()).agg(
+            F.count(F.lit(1)).alias("regions"),
+            F.date_format(F.min("mark"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"),
         ).first()
-        if row["m"] is None:
+        if row["regions"] < len(REGIONS):
             return None
         return datetime.strptime(row["m"], "%Y-%m-%d %H:%M:%S.%f").replace(tzinfo=UTC)
 
@@ -92,22 +96,21 @@ class DayCloser:
         staged.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(
             f"{self.staged_path}/batch_id={batch_id}"
         )
-        batch.agg(F.max(MODIFIED).alias("mark")).write.mode("overwrite").parquet(
+        batch.groupBy(SOURCE).agg(F.max(MODIFIED).alias("mark")).write.mode("overwrite").parquet(
             f"{self.marks_path}/batch_id={batch_id}"
         )
         mark = self.watermark()
         if mark is not None:
             self._close_until(mark)
 
-    def _close_until(self, mark: datetime | None) -> None:
-        closed = set(self.closed_days())
-        due = [d for d in self.days if d not in closed and (mark is None or close_time(d) <= mark)]
+    def _close_until(self, mark: datetime) -> None:
+        due = [d for d in self.open_days() if close_time(d) <= mark]
         if due:
             self.close(due, self.staged())
 
-    def finish(self) -> None:
-        """End of input: every remaining day sees all rows that will ever arrive."""
-        self._close_until(None)
+    def open_days(self) -> list[str]:
+        closed = set(self.closed_days())
+        return [d for d in self.days if d not in closed]
 
 
 def staged_window_rows(staged: DataFrame, days: Sequence[str], lookback: timedelta) -> DataFrame:
