@@ -21,11 +21,11 @@ from convfunnel.llm.components import connected_components
 from convfunnel.llm.tables import stored, whole_groups
 
 #: Vectors of a shard at most, shards that a vector joins per split, splits at most, and pivots of one split at most.
-SHARD_ROWS, OVERLAP, SPLITS, PIVOTS = 1500, 3, 6, 256
+SHARD_ROWS, OVERLAP, SPLITS, PIVOTS = 600, 3, 6, 256
 #: Nearest vectors looked at for edges, edges kept, and by how much a detour may be longer.
 NEAREST, DEGREE, DETOUR = 48, 20, 1.2
 #: Best vectors from which a search goes on, medoids among which it starts, and queries searched at once.
-BEAM, MEDOIDS, QUERIES = 24, 64, 1000
+BEAM, MEDOIDS, QUERIES = 24, 64, 500
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -137,9 +137,12 @@ def _graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(node[rows]), _list(lists, pa.int64())], names=["node", "edges"])
 
 
-def range_search(queries: np.ndarray, starts: list[np.ndarray], x: np.ndarray, edges: np.ndarray, least: float) -> np.ndarray:
+def range_search(
+    queries: np.ndarray, starts: list[np.ndarray], x: np.ndarray, bounds: np.ndarray, edges: np.ndarray, least: float
+) -> np.ndarray:
     """Similarities of queries to the vectors that a search from ``starts`` met, -2 for the others.
 
+    The edges of vector i are those from ``bounds[i]`` to ``bounds[i + 1]``.
     All queries advance together. A search goes on from its BEAM best vectors
     and from every vector within range.
     """
@@ -158,8 +161,9 @@ def range_search(queries: np.ndarray, starts: list[np.ndarray], x: np.ndarray, e
         go = ~expanded & (met > -2) & (met >= np.minimum(best, least)[:, None])
         expanded |= go
         q, at = np.nonzero(go)
-        q, at = np.repeat(q, edges.shape[1]), edges[at].ravel()
-        q, at = q[at >= 0], at[at >= 0]
+        n = bounds[at + 1] - bounds[at]
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        q, at = np.repeat(q, n), edges[np.repeat(bounds[at], n) + nth]
     return met
 
 
@@ -193,9 +197,12 @@ def _searched(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             member = member[np.argsort(node[member])]
             if len(rows) < 2 or not len(member):
                 continue
-            edges = _padded(table["edges"])[member]
-            place = np.minimum(np.searchsorted(node[member], edges), len(member) - 1)
-            edges = np.where(node[member][place] == edges, place, -1)
+            lists = table["edges"].combine_chunks().take(pa.array(member))
+            ends = lists.flatten().to_numpy()
+            edges = np.minimum(np.searchsorted(node[member], ends), len(member) - 1)
+            here = node[member][edges] == ends
+            bounds = np.concatenate(([0], np.cumsum(here)))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+            edges = edges[here]
             own = np.minimum(np.searchsorted(node[member], node), len(member) - 1)
             own = np.where(node[member][own] == node, own, -1)
             middle = medoids(x[member])
@@ -204,7 +211,7 @@ def _searched(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             for lo in range(0, len(rows), QUERIES):
                 some = np.arange(lo, min(len(rows), lo + QUERIES))
                 near = np.argsort(-(x[some] @ x[member][middle].T), axis=1, kind="stable")[:, :3]
-                met = range_search(x[some], [*middle[near].T, own[some]], x[member], edges, least)
+                met = range_search(x[some], [*middle[near].T, own[some]], x[member], bounds, edges, least)
                 q, at = np.nonzero(met >= least)
                 q, at = some[q], member[at]
                 q, at = q[node[q] != node[at]], at[node[q] != node[at]]
