@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from convfunnel.llm.jobs import tokenizer_file
 from convfunnel.llm.line_frequency import drop_site_boilerplate
-from convfunnel.llm.mixing import mix_sources
+from convfunnel.llm.mixing import mix_documents
 from convfunnel.llm.packing import pack_by_powers_of_two
 from convfunnel.llm.quality_rules import quality_verdicts
 from convfunnel.llm.setsketch import near_duplicates
-from convfunnel.llm.tables import fresh_names, read, stored
+from convfunnel.llm.tables import read, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -46,13 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that the sources come near their target weights."""
-    (copies,) = fresh_names(docs, "copies")
-    taken = mix_sources(docs).filter("doc_id is not null")
-    # a document without words costs nothing and is taken once
-    times = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    times = stored(taken.select("doc_id", times.alias(copies)), "document-copies")
-    joined = docs.join(times, "doc_id", "left").withColumn(copies, F.coalesce(copies, F.lit(1))).filter(F.col(copies) > 0)
-    return joined.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).select(docs.columns)
+    return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
