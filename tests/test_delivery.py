@@ -1,9 +1,14 @@
 """Upload records, size-bounded batches and receipts."""
 
+import json
 import os
+import uuid
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from convfunnel.jobs import daily, delivery
+from convfunnel.schema import MODIFIED, REGIONS
 
 
 def test_batches_respect_the_cap_and_keep_every_record(spark, data_root, store):
@@ -88,3 +93,31 @@ def test_the_latest_attempt_decides_what_is_outstanding(spark):
     )
     rows = sorted(tuple(r) for r in outstanding_batches(batches, receipts).collect())
     assert rows == [(2, "c"), (3, "d"), (4, "e"), (4, "e")]
+
+
+def test_late_rows_change_nothing_about_a_redelivery(spark, data_root, store, tmp_path):
+    folder, accepted = f"{data_root}/sf0.01", f"{tmp_path}/accepted"
+    early = tmp_path / "early"
+    early.mkdir()
+    for name in ("ledger_users", "delivery_profiles"):
+        os.symlink(f"{folder}/{name}.parquet", early / f"{name}.parquet")
+    for region in REGIONS:
+        log = spark.read.parquet(f"{folder}/conversions_{region}.parquet")
+        log.where(F.col(MODIFIED) <= "2024-01-14 19:00:00").write.parquet(f"{early}/conversions_{region}.parquet")
+    os.mkdir(accepted)
+
+    def flaky(batch, lines):
+        if batch % 2:
+            raise TimeoutError("made-up timeout for this test")
+        return keep(batch, lines)
+
+    def keep(batch, lines):
+        with open(f"{accepted}/{batch}-{uuid.uuid4().hex}", "w") as out:
+            out.write("\n".join(lines))
+        return "sent"
+
+    delivery.deliver_batches(spark, str(early), max_bytes=700, send=flaky).collect()
+    feed = Counter(r.gclid for r in spark.read.parquet(f"{store}/feed_a/partition_day=20240114").collect())
+    delivery.redeliver_failed_batches(spark, folder, max_bytes=700, send=keep).collect()
+    sent = [json.loads(line) for f in os.listdir(accepted) for line in open(f"{accepted}/{f}").read().splitlines()]
+    assert Counter(r.get("gclid") for r in sent) == feed
