@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convfunnel.schema import (
-    CONVERSION_LOG_TYPES,
     EVENT_COLUMNS,
     INVALID_USER,
-    REGIONS,
     SOURCE,
     USER,
 )
@@ -51,22 +49,6 @@ def require_columns(df: DataFrame, required: Mapping[str, T.DataType], table: st
     return df
 
 
-def read_conversion_sources(
-    spark: SparkSession,
-    tables_dir: str,
-    regions: Iterable[str] = REGIONS,
-    columns: Iterable[str] = EVENT_COLUMNS,
-    prefix: str = "conversions_",
-) -> dict[str, DataFrame]:
-    """One DataFrame per regional log, checked for the columns a job needs."""
-    wanted = {c: CONVERSION_LOG_TYPES[c] for c in columns}
-    sources = {}
-    for region in regions:
-        name = f"{prefix}{region}"
-        sources[region] = require_columns(read_table(spark, tables_dir, name), wanted, name)
-    return sources
-
-
 def valid_user(user: Column | None = None, invalid_user: str = INVALID_USER) -> Column:
     """A user id that is neither NULL nor the placeholder; '' and padded ids are valid."""
     user = F.col(USER) if user is None else user
