@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convfunnel.llm.tokens import text_encoder
+from convfunnel.llm.tokens import KEPT, text_encoder
 
 _SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 #: Bytes of token ids in one output batch, about.
@@ -27,8 +27,8 @@ def binary_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if n % longest >> bit & 1]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, longest: int) -> Iterator[pa.RecordBatch]:
-    encode, end = text_encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, longest: int, kept: int) -> Iterator[pa.RecordBatch]:
+    encode, end = text_encoder(tokenizer, kept).encode, end_id.to_bytes(4, "little")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
     rows: list[tuple] = []
     held = 0
@@ -47,7 +47,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, long
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
-def pack_by_powers_of_two(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096) -> DataFrame:
+def pack_by_powers_of_two(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = 4096, kept: int = KEPT) -> DataFrame:
     """One row per sequence, which is one piece of one document.
 
     Takes doc_id and text and returns doc_id, start (tokens of the document
@@ -57,10 +57,12 @@ def pack_by_powers_of_two(docs: DataFrame, tokenizer: str, end_id: int = 2, long
     ``end_id`` closes each document, so an empty or null text gives one sequence
     of one token. Repeated rows are packed once each. An empty table gives an
     empty result. Write with ``partitionBy("bucket")`` to store each length apart.
+    ``kept`` bounds the word pieces whose ids a Python worker remembers: fewer
+    need less memory and more time, and the result is the same.
     """
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
-    cut = partial(_pieces, tokenizer=tokenizer, end_id=end_id, longest=longest)
+    cut = partial(_pieces, tokenizer=tokenizer, end_id=end_id, longest=longest, kept=kept)
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _SCHEMA)
     return pieces.withColumns(
         {

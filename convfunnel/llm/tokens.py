@@ -24,8 +24,8 @@ _PIECE = re.compile(
 )
 #: White space that reaches over two single spaces; the tokenizer looks at it as a whole.
 _WIDE_GAP = re.compile(f"(?:^| )[{_SPACE}]* (?:[{_SPACE}]|\\Z)")
-#: Entries kept at most by a worker, and the longest piece worth keeping, in characters.
-KEPT_PIECES, KEPT_WORDS, KEPT_LENGTH = 1_000_000, 1_000_000, 64
+#: Pieces, and as many words, that a worker keeps at most (about 400 MB), and the longest worth keeping, in characters.
+KEPT, KEPT_LENGTH = 1_000_000, 64
 
 
 class _Kept(dict):
@@ -47,12 +47,12 @@ class _Kept(dict):
 class TextEncoder:
     """Encodes whole texts to ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = KEPT):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._pieces = _Kept(self._encode_piece, KEPT_PIECES)
+        self._pieces = _Kept(self._encode_piece, kept)
         #: What stands between two single spaces, with the first of them.
-        self._after_space = _Kept(lambda text: self._by_piece(" " + text), KEPT_WORDS)
+        self._after_space = _Kept(lambda text: self._by_piece(" " + text), kept)
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
@@ -72,6 +72,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+def text_encoder(path: str, kept: int = KEPT) -> TextEncoder:
+    """The worker's encoder for a tokenizer file; fewer pieces kept need less memory and more time."""
+    return TextEncoder(path, kept)

@@ -50,8 +50,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of power-of-two lengths."""
-    return pack_by_powers_of_two(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents' tokens into sequences of power-of-two lengths.
+
+    The workers still hold memory from the stages before, so they remember fewer word pieces here.
+    """
+    return pack_by_powers_of_two(docs, tokenizer_file("word_bpe_49k.json"), kept=300_000)
 
 
 STAGES = [
