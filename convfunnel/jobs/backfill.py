@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convfunnel.functions.time import day_range, next_day
-from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
+from convfunnel.jobs.inputs import DEFAULT_ENV, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
 from convfunnel.operators.funnel import RUN_DAY
 from convfunnel.plans import analytics as an
 from convfunnel.plans import backfill as bf
 from convfunnel.jobs import daily
 from convfunnel.schema import DAY_COLUMN, FEED_A_SCHEMA, FEED_B_SCHEMA
+from convfunnel.sources.exports import export_csv, export_ndjson, outbound_file_name, publish_as_file
 from convfunnel.sources.store import Ledger, ShardStore
 
 
@@ -86,6 +87,40 @@ def backfill_range(
     return bf.feed_a_rows(store, days)
 
 
+def publish_outbound_files(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = DEFAULT_FIRST_DAY,
+    last: str = DEFAULT_LAST_DAY,
+    env: str = DEFAULT_ENV,
+) -> DataFrame:
+    """Backfill a range and publish what receivers pick up: an NDJSON file per day and one CSV file.
+
+    Each is one plain file in the store's ``outbound`` folder, replaced when it is
+    published again. The CSV holds feed B of the last day. Returns ``kind,
+    run_day, file, rows``.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("publish_outbound_files")
+    days = day_range(first, last)
+    run_days(inputs, store, inputs.ledger(store), days)
+    outbound, files = f"{store.root}/outbound", []
+    for day in days:
+        feed = store.read_shard(bf.FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
+        files.append(("ndjson", day, outbound_file_name("CM", env, day)))
+        part = export_ndjson(feed, store.work_path(f"ndjson-{day}"), single_file=True)
+        publish_as_file(spark, part, f"{outbound}/{files[-1][2]}")
+    merged = store.read_shard(bf.FEED_B, last, FEED_B_SCHEMA)
+    files.append(("csv", last, daily.MERGED_CSV_NAME))
+    part = export_csv(merged.drop(DAY_COLUMN), store.work_path("csv"), single_file=True)
+    publish_as_file(spark, part, f"{outbound}/{daily.MERGED_CSV_NAME}")
+    written = bf.feed_a_rows(store, days).select(F.lit("ndjson").alias("kind"), RUN_DAY)
+    written = written.unionByName(merged.select(F.lit("csv").alias("kind"), F.col(DAY_COLUMN).alias(RUN_DAY)))
+    counts = written.groupBy("kind", RUN_DAY).agg(F.count(F.lit(1)).alias("rows"))
+    named = spark.createDataFrame(files, f"kind string, {RUN_DAY} string, file string")
+    return named.join(counts, ["kind", RUN_DAY], "left").select("kind", RUN_DAY, "file", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def resume_backfill(spark: SparkSession, tables_dir: str, last: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Continue a stopped backfill from the day after the newest ledger shard up to ``last``.
 

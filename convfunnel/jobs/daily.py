@@ -167,6 +167,19 @@ def as_of_primary_click_feed(
     return feeds.primary_feed_rows(clicks, ledger)
 
 
+def written_feed_a(inputs: Inputs, store: ShardStore, day: str) -> DataFrame:
+    """Feed A as the run of ``day`` wrote it.
+
+    If the store has no shard of that day, it is written first from the rows that
+    the scheduled run saw; an existing shard is never computed anew.
+    """
+    if day not in store.days(FEED_A):
+        clicks = stored_funnel(inputs, store, day, inputs.events(visible_at=run_start(day))).clicks
+        ledger = inputs.ledger_table().where(F.col(DAY_COLUMN) < F.lit(day))
+        _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger), day)
+    return store.read_shard(FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
+
+
 def primary_click_feed_deduplicated(
     spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
 ) -> DataFrame:

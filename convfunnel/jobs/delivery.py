@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convfunnel.jobs.daily import _write_feed_a, stored_funnel
+from convfunnel.jobs.daily import _write_feed_a, stored_funnel, written_feed_a
 from convfunnel.jobs.inputs import DEFAULT_DAY, DEFAULT_ENV, Inputs
 from convfunnel.operators import delivery as dv
 from convfunnel.plans import feeds
@@ -64,7 +64,10 @@ def conversion_payloads(
 
 
 def _batches(inputs: Inputs, day: str, env: str, max_bytes: int, label: str) -> DataFrame:
-    payloads = _payloads(inputs, day, env, label)
+    return _cut(_payloads(inputs, day, env, label), max_bytes)
+
+
+def _cut(payloads: DataFrame, max_bytes: int) -> DataFrame:
     lines = payloads.select(F.octet_length(dv.payload_line(payloads)).alias("b"))
     total = lines.agg(F.sum("b")).first()[0] or 0
     buckets = max(1, math.ceil(total / (64 * max_bytes)))
@@ -99,9 +102,8 @@ def _batches_path(root: str, env: str, day: str) -> str:
     return f"{root}/batches/{env}/{day}"
 
 
-def _store_batches(store: ShardStore, batches: DataFrame, env: str, day: str) -> DataFrame:
+def _store_batches(store: ShardStore, batches: DataFrame, path: str) -> DataFrame:
     """Write the batches of a day's first delivery; every later attempt resends from this table."""
-    path = _batches_path(store.root, env, day)
     batches.select("batch", "line", "bytes").write.mode("overwrite").parquet(path)
     return store.spark.read.schema(BATCH_SCHEMA).parquet(path)
 
@@ -126,7 +128,7 @@ def deliver_batches(
     """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("deliver_batches")
-    batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "deliver_batches"), env, day)
+    batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "deliver_batches"), _batches_path(store.root, env, day))
     sender = send or _outbox(store, env, day)
     receipts = dv.deliver_batches(batches, sender).withColumn(ATTEMPT, F.lit(0))
     path = _receipts_path(store.root, env, day)
@@ -157,7 +159,7 @@ def redeliver_failed_batches(
     if path_exists(spark, f"{written}/_SUCCESS"):
         batches = spark.read.schema(BATCH_SCHEMA).parquet(written)
     else:
-        batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "redeliver_failed_batches"), env, day)
+        batches = _store_batches(store, _batches(inputs, day, env, max_bytes, "redeliver_failed_batches"), written)
     sender = send or _outbox(store, env, day)
     path = _receipts_path(store.root, env, day)
     attempt = 0
@@ -170,3 +172,52 @@ def redeliver_failed_batches(
     target = f"{path}/{ATTEMPT}={attempt}"
     dv.deliver_batches(batches, sender).write.mode("overwrite").parquet(target)
     return spark.read.schema(dv.RECEIPT_SCHEMA).parquet(target).withColumn(ATTEMPT, F.lit(attempt))
+
+
+PAYLOAD_SCHEMA = (
+    "gclid string, timestampMicros bigint, cmAccountId string, idType string, "
+    "floodlightConfigurationId string, floodlightActivityId string, quantity bigint"
+)
+
+
+def deliver_written_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = DEFAULT_DAY,
+    env: str = DEFAULT_ENV,
+    max_bytes: int = DEFAULT_MAX_BYTES,
+    send=None,
+    max_attempts: int = 50,
+) -> DataFrame:
+    """Upload feed A as the run of ``day`` wrote it, until every batch is accepted.
+
+    The records of each batch are stored before the first attempt, and a receipt
+    per batch and attempt after it. So a refused batch is sent again with equal
+    records, rows that arrived since change nothing, and a stopped delivery
+    continues where it was. Raises if batches are still refused after
+    ``max_attempts`` attempts of one call; a further call goes on with them.
+    Returns each record with its ``batch`` and how often that was sent.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("deliver_written_feed")
+    root = f"{store.root}/written_feed_delivery/{env}/{day}"
+    if path_exists(spark, f"{root}/batches/_SUCCESS"):
+        batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{root}/batches")
+    else:
+        payloads = dv.conversion_payloads(written_feed_a(inputs, store, day), _profiles(inputs), env)
+        batches = _store_batches(store, _cut(payloads, max_bytes), f"{root}/batches")
+    sender = send or _outbox(store, env, day)
+    for tried in range(max_attempts + 1):
+        receipts = spark.createDataFrame([], STORED_RECEIPT_SCHEMA)
+        if path_exists(spark, f"{root}/receipts"):
+            receipts = spark.read.schema(STORED_RECEIPT_SCHEMA).parquet(f"{root}/receipts")
+        open_batches = dv.outstanding_batches(batches, receipts)
+        if open_batches.isEmpty():
+            break
+        if tried == max_attempts:
+            raise RuntimeError(f"batches of {day} are still refused after {max_attempts} attempts")
+        attempt = (receipts.agg(F.max(ATTEMPT)).first()[0] or 0) + 1
+        dv.deliver_batches(open_batches, sender).write.mode("overwrite").parquet(f"{root}/receipts/{ATTEMPT}={attempt}")
+    attempts = receipts.groupBy("batch").agg(F.count(F.lit(1)).alias("attempts"))
+    sent = batches.join(attempts, "batch").withColumn("record", F.from_json("line", PAYLOAD_SCHEMA))
+    return sent.select("record.*", "batch", "attempts")

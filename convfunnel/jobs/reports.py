@@ -12,7 +12,9 @@ from convfunnel.operators.secondary import extract_secondary_click_ids
 from convfunnel.plans import analytics as an
 from convfunnel.plans import audits as au
 from convfunnel.plans import feeds
-from convfunnel.schema import CONVERSION_LOG_TYPES, DAY_COLUMN, USER
+from convfunnel.plans.user_groups import linked_users
+from convfunnel.schema import CLICK, CONVERSION_LOG_TYPES, DAY_COLUMN, USER
+from convfunnel.sources.conversions import valid_user
 
 # ---------------------------------------------------------------- audits
 
@@ -76,6 +78,13 @@ def shared_click_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.shared_click_users(_raw(spark, tables_dir))
 
 
+def linked_user_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid users grouped by shared clicks over all history, with each group's smallest user and size."""
+    inputs = Inputs(spark, tables_dir)
+    pairs = inputs.history().where(valid_user() & F.col(CLICK).isNotNull())
+    return linked_users(pairs, inputs.store("linked_user_groups").work_path("groups"))
+
+
 def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily distinct users of each funnel activity."""
     return au.approx_distinct_users_per_day(_raw(spark, tables_dir))

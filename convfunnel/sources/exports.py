@@ -22,6 +22,34 @@ _CSV_OPTIONS = {
 }
 
 
+def outbound_file_name(api: str, env: str, day: str, size: int = 4) -> str:
+    """Name by which the uploader recognises a day's file: target API, environment and machine size."""
+    return f"API[{api}]_config[{env}]_size[{size}]_{day}.ndjson"
+
+
+def publish_as_file(spark: SparkSession, folder: str, path: str) -> str:
+    """Move the one part file of an export folder to ``path``, replacing an earlier file there.
+
+    An export without rows may have no part file; it becomes an empty file.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(target.getParent())
+    parts = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    if not parts:
+        fs.create(target, True).close()
+        return path
+    if len(parts) > 1:
+        raise ValueError(f"{folder} holds {len(parts)} part files, not one")
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), conf)
+    files.rename(fs.makeQualified(parts[0]), fs.makeQualified(target), options)
+    return path
+
+
 def ndjson_export_name(api: str, env: str, day: str) -> str:
     """Export name carrying the target API, the environment and the run day."""
     return f"API-{api}_config-{env}_{day}.ndjson"
