@@ -287,6 +287,13 @@ per AS (SELECT {_ALL_COLUMNS}, source, count(*) AS n FROM raw GROUP BY ALL)
 SELECT conversionId, {utc('conversionTimestamp')}, user_id, sum(n) AS copies, count(*) AS sources
 FROM per GROUP BY {_ALL_COLUMNS} HAVING sum(n) >= 2"""
 
+STREAMING_CURRENT_CONVERSIONS_SQL = f"""WITH {RAW},
+newest AS (SELECT {_ALL_COLUMNS} FROM raw QUALIFY conversionLastModifiedTimestamp IS NOT DISTINCT FROM
+  max(conversionLastModifiedTimestamp) OVER (PARTITION BY conversionId))
+SELECT DISTINCT conversionId, {utc('conversionTimestamp')}, conversionDate, user_id, floodlightActivity,
+  floodlightActivityId, conversionVisitExternalClickId, floodlightEventRequestString, deviceSegment,
+  conversionQuantity, {utc('conversionLastModifiedTimestamp')} FROM newest"""
+
 USER_SOURCE_SPREAD_SQL = f"""WITH {RAW}
 SELECT sources, count(*) AS users FROM (
   SELECT user_id, count(DISTINCT source) AS sources FROM raw WHERE {VALID} GROUP BY user_id

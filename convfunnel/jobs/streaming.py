@@ -12,10 +12,11 @@ from convfunnel.operators import funnel as fn
 from convfunnel.plans import backfill as bf
 from convfunnel.schema import ACTIVITY, CLICK, DATE, DAY_COLUMN, DEFAULT_RULES, MODIFIED, SOURCE, TS, USER
 from convfunnel.sources.conversions import valid_user
-from convfunnel.sources.store import Ledger, ShardStore
+from convfunnel.sources.store import Ledger, ShardStore, path_exists
 from convfunnel.streaming.activity_counts import hourly_counts
+from convfunnel.streaming.current_conversions import current_versions
 from convfunnel.streaming.run_days import DayCloser, staged_window_rows, visible_to_run_day
-from convfunnel.streaming.sources import stream_conversions
+from convfunnel.streaming.sources import LOG_SCHEMA, stream_conversions
 
 ACTIVATION_DAYS = ("20231202", "20240301")
 SUPPRESSED_DAYS = ("20240101", "20240301")
@@ -140,6 +141,37 @@ def streaming_suppressed_feed(
     return rows
 
 
+def streaming_current_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every conversion, from the log read as a stream.
+
+    Each micro-batch adds its own latest versions to the stored table, under the
+    batch's number, so a replayed batch replaces itself and no batch rewrites
+    what came before. Versions that later batches outdated are left out when the
+    table is read.
+    """
+    store = Inputs(spark, tables_dir).store("streaming_current_conversions")
+    table = f"{store.root}/current_conversions"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current_versions(batch, store.work_path(f"batch-{batch_id}")).write.mode("overwrite").parquet(
+            f"{table}/batch={batch_id}"
+        )
+
+    query = (
+        stream_conversions(spark, tables_dir, max_files=MAX_FILES)
+        .select(*LOG_SCHEMA.names)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{store.root}/_streams/current_conversions/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    versions = spark.read.schema(LOG_SCHEMA).parquet(table).select(*LOG_SCHEMA.names)
+    return current_versions(versions, store.work_path("merged"))
+
+
 def streaming_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts per source and activity from the log read as a stream."""
     inputs = Inputs(spark, tables_dir)

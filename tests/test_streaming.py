@@ -10,7 +10,8 @@ from convfunnel.functions.time import day_range, parse_day
 from convfunnel.jobs import streaming
 from convfunnel.jobs.inputs import Inputs
 from convfunnel.plans import feeds
-from convfunnel.schema import DAY_COLUMN, USER
+from convfunnel.schema import DAY_COLUMN, MODIFIED, REGIONS, USER
+from convfunnel.streaming.current_conversions import current_versions
 
 
 def test_suppressed_feed_matches_a_sequential_fold_on_visible_rows(spark, data_root, store):
@@ -48,3 +49,22 @@ def test_activation_feed_restarts_without_repeating_or_losing_days(spark, data_r
         spark.conf.unset("spark.convfunnel.store")
     assert again == whole
     assert max(again.values(), default=1) == 1
+
+
+def test_current_conversions_do_not_depend_on_batches_or_restarts(spark, data_root, store):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/conversions_na.parquet")
+    whole = Counter(tuple(r) for r in current_versions(rows, f"{store}/whole").collect())
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later = rows.withColumns({MODIFIED: F.col(MODIFIED) + F.expr("INTERVAL 1 DAY"), "user_id": F.lit("restated")})
+    for region in REGIONS:
+        # A made-up arrival: newer versions come first, the older ones after a restart.
+        later.limit(50).write.parquet(f"{folder}/conversions_{region}.parquet")
+    first = streaming.streaming_current_conversions(spark, folder).collect()
+    assert first and {r["user_id"] for r in first} == {"restated"}
+    rows.write.mode("append").parquet(f"{folder}/conversions_na.parquet")
+    got = Counter(tuple(r) for r in streaming.streaming_current_conversions(spark, folder).collect())
+    everything = spark.read.parquet(*[f"{folder}/conversions_{r}.parquet" for r in REGIONS])
+    assert got == Counter(tuple(r) for r in current_versions(everything, f"{store}/all").collect())
+    restated = {r["conversionId"] for r in first}
+    assert {r for r in got if r[0] not in restated} == {r for r in whole if r[0] not in restated}
+    assert {r[3] for r in got if r[0] in restated} == {"restated"}
