@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convfunnel.functions.time import day_range, next_day
+from convfunnel.functions.time import day_range, epoch_micros, next_day
 from convfunnel.jobs.inputs import DEFAULT_ENV, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
 from convfunnel.operators.funnel import RUN_DAY
 from convfunnel.plans import analytics as an
 from convfunnel.plans import backfill as bf
 from convfunnel.jobs import daily
-from convfunnel.schema import DAY_COLUMN, FEED_A_SCHEMA, FEED_B_SCHEMA
+from convfunnel.jobs.streaming import run_visible_days
+from convfunnel.operators.ledger import reported_users
+from convfunnel.schema import DAY_COLUMN, EVENT_COLUMNS, FEED_A_SCHEMA, FEED_B_SCHEMA, LEDGER_SCHEMA, MODIFIED, USER
 from convfunnel.sources.exports import export_csv, export_ndjson, outbound_file_name, publish_as_file
 from convfunnel.sources.store import Ledger, ShardStore
 
@@ -121,6 +123,39 @@ def publish_outbound_files(
     return named.join(counts, ["kind", RUN_DAY], "left").select("kind", RUN_DAY, "file", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
+def catch_up_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = DEFAULT_FIRST_DAY,
+    last: str = DEFAULT_LAST_DAY,
+) -> DataFrame:
+    """Clicks of a range that its daily runs never sent because rows arrived late.
+
+    First the range is run on what each day's run could see. Then all rows count:
+    a user without any sent click gives the clicks of the first day that has some.
+    Every user seen with a returned click enters the ledger shard of ``last``, so
+    later runs don't send them again. Returns ``run_day, user_id, gclid,
+    timestampMicros``.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("catch_up_feed")
+    ledger, days, work = inputs.ledger(store), day_range(first, last), store.work_path("catch-up")
+    run_visible_days(store, ledger, days, inputs.log([*EVENT_COLUMNS, MODIFIED], with_source=False))
+    earlier = inputs.ledger_table().where((F.col(DAY_COLUMN) < first) & F.col(USER).isNotNull()).select(USER)
+    reported = earlier.unionByName(reported_users(inputs.history(), bf.feed_a_rows(store, days))).distinct()
+    clicks = bf.range_funnel(inputs.events(), first, last, work).clicks.where("click is not null")
+    missed = bf.materialize(clicks.join(reported, USER, "left_anti"), f"{work}/missed")
+    first_day = missed.groupBy(USER).agg(F.min(RUN_DAY).alias(RUN_DAY))
+    found = missed.join(first_day, [USER, RUN_DAY], "left_semi").select(
+        RUN_DAY, USER, F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros")
+    )
+    found = bf.materialize(found.distinct(), f"{work}/found")
+    known = store.read_shard(Ledger.TABLE, last, LEDGER_SCHEMA).select(USER)
+    users = known.unionByName(reported_users(inputs.history(), found)).distinct()
+    ledger.write(bf.materialize(users, f"{work}/users"), last)
+    return found
+
+
 def resume_backfill(spark: SparkSession, tables_dir: str, last: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Continue a stopped backfill from the day after the newest ledger shard up to ``last``.
 

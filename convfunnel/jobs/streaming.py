@@ -15,7 +15,7 @@ from convfunnel.sources.conversions import valid_user
 from convfunnel.sources.store import Ledger, ShardStore, path_exists
 from convfunnel.streaming.activity_counts import hourly_counts
 from convfunnel.streaming.current_conversions import current_versions
-from convfunnel.streaming.run_days import DayCloser, staged_window_rows, visible_to_run_day
+from convfunnel.streaming.run_days import EVENT_DAY, DayCloser, staged_window_rows, visible_to_run_day
 from convfunnel.streaming.sources import LOG_SCHEMA, stream_conversions
 
 ACTIVATION_DAYS = ("20231202", "20240301")
@@ -25,9 +25,10 @@ ACTIVATIONS = "activations"
 ACTIVATION_SCHEMA = T.StructType([T.StructField(USER, T.StringType()), T.StructField("activated_at", T.TimestampType())])
 
 
-def _visible_window(staged: DataFrame, days: list[str]) -> DataFrame:
-    rows = staged_window_rows(staged, days, DEFAULT_RULES.lookback).where(valid_user())
-    window = fn.window_for_days(rows, days[0], days[-1], DEFAULT_RULES.lookback)
+def _visible_window(log: DataFrame, days: list[str]) -> DataFrame:
+    if EVENT_DAY in log.columns:  # staged rows are partitioned by it
+        log = staged_window_rows(log, days, DEFAULT_RULES.lookback)
+    window = fn.window_for_days(log.where(valid_user()), days[0], days[-1], DEFAULT_RULES.lookback)
     return window.where(F.col(fn.RUN_DAY).isin(days) & visible_to_run_day(fn.RUN_DAY))
 
 
@@ -89,6 +90,25 @@ def streaming_activation_feed(
     return out.select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), USER, "activated_at")
 
 
+def run_visible_days(store: ShardStore, ledger: Ledger, due: list[str], log: DataFrame) -> None:
+    """Feed A and ledger shards of days, each computed on the rows written when its run started."""
+    work = store.work_path(f"visible-{due[0]}")
+    window = _visible_window(log, due)
+    keys = fn.DAY_USER_KEYS
+    acts = bf.materialize(fn.repeat_activations(window, keys=keys), f"{work}/activations")
+    clicks = bf.materialize(fn.attribute_clicks(window, acts, keys), f"{work}/clicks", [fn.RUN_DAY])
+    candidates = clicks.where(F.col("click").isNotNull()).select(F.col("click").alias(CLICK)).distinct()
+    pairs = bf.materialize(
+        log.where(F.col(USER).isNotNull() & F.col(CLICK).isNotNull())
+        .join(candidates, CLICK, "left_semi")
+        .groupBy(CLICK, USER)
+        .agg(F.min(MODIFIED).alias(MODIFIED)),
+        f"{work}/click_users",
+    )
+    # A day's ledger update sees the pairs written by its close.
+    bf.run_range(store, ledger, due, clicks, pairs, work, visible=lambda: visible_to_run_day(fn.RUN_DAY))
+
+
 def streaming_suppressed_feed(
     spark: SparkSession,
     tables_dir: str,
@@ -107,25 +127,8 @@ def streaming_suppressed_feed(
     ledger = inputs.ledger(store)
     days = day_range(first, last)
 
-    def emit(store: ShardStore, ledger: Ledger, due: list[str], staged: DataFrame) -> None:
-        work = store.work_path(f"streaming-{due[0]}")
-        window = _visible_window(staged, due)
-        keys = fn.DAY_USER_KEYS
-        acts = bf.materialize(fn.repeat_activations(window, keys=keys), f"{work}/activations")
-        clicks = bf.materialize(fn.attribute_clicks(window, acts, keys), f"{work}/clicks", [fn.RUN_DAY])
-        candidates = clicks.where(F.col("click").isNotNull()).select(F.col("click").alias(CLICK)).distinct()
-        pairs = bf.materialize(
-            staged.where(F.col(USER).isNotNull() & F.col(CLICK).isNotNull())
-            .join(candidates, CLICK, "left_semi")
-            .groupBy(CLICK, USER)
-            .agg(F.min(MODIFIED).alias(MODIFIED)),
-            f"{work}/click_users",
-        )
-        # A day's ledger update sees the pairs written by its close.
-        bf.run_range(store, ledger, due, clicks, pairs, work, visible=lambda: visible_to_run_day(fn.RUN_DAY))
-
     def close(due: list[str], staged: DataFrame) -> None:
-        emit(store, ledger, due, staged)
+        run_visible_days(store, ledger, due, staged)
 
     def closed() -> list[str]:
         wanted = set(days)
@@ -136,7 +139,7 @@ def streaming_suppressed_feed(
     rows = bf.feed_a_rows(store, [d for d in days if d not in open_days])
     if open_days:
         provisional = ShardStore(spark, store.work_path("provisional"))
-        emit(provisional, Ledger(provisional, ledger.shards()), open_days, closer.staged())
+        run_visible_days(provisional, Ledger(provisional, ledger.shards()), open_days, closer.staged())
         rows = rows.unionByName(bf.feed_a_rows(provisional, open_days))
     return rows
 

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from convfunnel.functions.time import day_range
 from convfunnel.jobs import backfill, daily, delivery, reports, schedule
-from convfunnel.jobs.inputs import DEFAULT_LAST_DAY, Inputs
+from convfunnel.jobs.inputs import DEFAULT_LAST_DAY, Inputs, run_start
+from convfunnel.plans import feeds
 from convfunnel.plans.user_groups import linked_users
-from convfunnel.schema import CLICK, USER
+from convfunnel.schema import CLICK, DAY_COLUMN, LEDGER_SCHEMA, USER
+from convfunnel.sources.store import ShardStore
 
 
 def bag(df):
@@ -106,3 +109,32 @@ def test_published_files_are_single_and_replaced(spark, data_root, store):
             assert len(file.read().splitlines()) == r.rows
         if r.kind == "ndjson":
             assert r.rows == rows[r.run_day]
+
+
+def test_catch_up_feed_holds_what_the_daily_runs_missed(spark, data_root, store):
+    folder = f"{data_root}/sf0.01"
+    days = day_range("20240111", "20240114")
+    got = bag(backfill.catch_up_feed(spark, folder, days[0], days[-1]))
+    inputs = Inputs(spark, folder)
+    given = inputs.ledger_table().collect()
+    outside = {(r[USER], r[DAY_COLUMN]) for r in given if r[DAY_COLUMN] not in days}
+    users_then, sent = set(outside), set()
+    history = {(r[USER], r[CLICK]) for r in inputs.history().collect() if None not in (r[USER], r[CLICK])}
+    for day in days:
+        start = run_start(day)
+        then = {tuple(r) for r in inputs.history(visible_at=start).collect()}
+        clicks = feeds.day_funnel(inputs.events(visible_at=start), day).clicks.collect()
+        barred = {u for u, d in users_then if d < day}
+        new = {r["click"] for r in clicks if r[USER] not in barred} - {None}
+        users_then |= {(u, day) for u, c in then if c in new and u is not None}
+        sent |= new
+    reported = {u for u, d in outside if d < days[0]} | {u for u, c in history if c in sent}
+    expected, done = Counter(), set()
+    for day in days:
+        rows = [r for r in daily.attribute_clicks(spark, folder, day).collect() if r["click"] is not None]
+        rows = [r for r in rows if r[USER] not in reported | done]
+        expected.update({(day, r[USER], r["click"], round(r["activated_at"].timestamp() * 1e6)) for r in rows})
+        done |= {r[USER] for r in rows}
+    assert got == expected and got
+    recorded = {r[USER] for r in ShardStore(spark, store).read_shard("ledger", days[-1], LEDGER_SCHEMA).collect()}
+    assert done <= recorded
