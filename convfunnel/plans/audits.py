@@ -24,6 +24,7 @@ from convfunnel.schema import (
     REQUEST,
     SECONDARY_CLICK_PARAM,
     SIGNUP_ACTIVITY,
+    REGIONS,
     SOURCE,
     TS,
     USER,
@@ -48,14 +49,15 @@ def _count_if(cond: Column) -> Column:
 def cross_source_duplicate_events(raw: DataFrame) -> DataFrame:
     """Groups of fully equal rows (NULL equals NULL) with at least two copies.
 
-    Counted per source first, then per row, so both steps combine map-side.
+    Each row's sources are gathered as bits, so the full rows are shuffled once,
+    after copies are combined map-side.
     """
-    per_source = raw.groupBy(*ALL_COLUMNS, SOURCE).agg(F.count(F.lit(1)).alias("n"))
+    source_bit = F.coalesce(*[F.when(F.col(SOURCE) == r, F.lit(1 << i)) for i, r in enumerate(REGIONS)])
     return (
-        per_source.groupBy(*ALL_COLUMNS)
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("sources"))
+        raw.groupBy(*ALL_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"), F.bit_count(F.bit_or(source_bit)).alias("sources"))
         .where(F.col("copies") >= 2)
-        .select(CONVERSION_ID, TS, USER, "copies", "sources")
+        .select(CONVERSION_ID, TS, USER, "copies", F.col("sources").cast("long").alias("sources"))
     )
 
 
