@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -54,14 +55,21 @@ def _measures(texts: list[bytes], bad: bytes, good: bytes) -> np.ndarray:
 
 
 def _dictionaries(texts: list[bytes], labels: np.ndarray) -> tuple[bytes, bytes]:
-    """Dictionaries of equal size from bad and good texts, with a stretch from the middle of each text."""
+    """Dictionaries of equal size from bad and good texts, with a stretch from the middle of every text.
+
+    All texts give equally much, as far as they are long enough, so no part of
+    the labelled texts is missing.
+    """
     kinds = [[t for t, y in zip(texts, labels, strict=True) if y == kind and t] for kind in (0, 1)]
     size = min(DICTIONARY_BYTES, *(sum(map(len, k)) for k in kinds))
     out = []
     for kind in kinds:
-        each = max(400, size // max(1, len(kind)))
-        stretches = [t[max(0, (len(t) - each) // 2) :][:each] for t in kind]
-        out.append(b"\n".join(stretches)[:size].ljust(8))
+        lengths = np.sort([len(t) for t in kind])
+        # what the texts give if each gives at most as much as this one has
+        given = np.cumsum(lengths) + lengths * np.arange(len(kind) - 1, -1, -1)
+        whole = int(np.searchsorted(given, size, side="right"))
+        each = max(1, (size - int(lengths[:whole].sum())) // (len(kind) - whole)) if whole < len(kind) else size
+        out.append(b"".join(t[max(0, (len(t) - each) // 2) :][:each] for t in kind).ljust(8))
     return out[0], out[1]
 
 
@@ -72,7 +80,8 @@ def fit_compression_model(labelled: DataFrame) -> CompressionModel:
     """
     rows = labelled.collect()
     texts, labels = [(r.text or "").encode() for r in rows], np.array([r.label for r in rows], dtype=int)
-    order = sorted(range(len(rows)), key=lambda i: (texts[i], labels[i]))
+    # by a hash, since what stands late in a dictionary is found more often than what stands early
+    order = sorted(range(len(rows)), key=lambda i: (blake2b(texts[i]).digest(), labels[i]))
     texts, labels = [texts[i] for i in order], labels[order]
     fold, measures = np.arange(len(texts)) % FOLDS, np.zeros((len(texts), 4))
     for k in range(FOLDS):

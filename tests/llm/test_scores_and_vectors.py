@@ -58,6 +58,13 @@ def test_quality_on_held_out_texts(spark):
     assert len(found) == 82 and all(0 <= r.score <= 1 for r in found)
 
 
+def test_every_labelled_text_reaches_its_dictionary():
+    good = [f"<{i:04}>".encode() * 100 for i in range(2000)]
+    bad, other = compression_quality._dictionaries([*good, b"short", b"x" * 900_000], np.array([1] * 2000 + [0, 0]))
+    assert all(t[:6] in other for t in good) and b"short" in bad
+    assert abs(len(bad) - len(other)) <= 2000
+
+
 def test_scores_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "text string, label int")
