@@ -36,6 +36,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(p.first_word <= p.last_word for r in found for p in r.passages)
 
 
+def test_toxicity_in_scripts_of_several_bytes_a_letter(spark):
+    # made-up words in Greek letters; toxic and harmless ones begin with the same letters
+    rng = random.Random(7)
+    plain = [f"{a}{b}" for a in ("βλα", "κορ", "μιν", "ταν") for b in ("ος", "ιδα", "ερο", "υμα", "ων")]
+
+    def some(n, marked):
+        found = [[rng.choice(plain) for _ in range(rng.randint(40, 120))] for _ in range(n)]
+        return [" ".join([*t[:20], *(rng.choices(["βλακζ", "κορκζ", "μινκζ"], k=6) if marked else []), *t[20:]]) for t in found]
+
+    labelled = [(t, y) for y in (0, 1) for t in some(100, y)]
+    docs = spark.createDataFrame(list(enumerate([*some(40, 0), *some(40, 1)])), "doc_id long, text string")
+    found = toxic_segments.toxicity_scores(docs, spark.createDataFrame(labelled, "text string, label int")).collect()
+    assert accuracy(found, 40) >= 0.95
+
+
 def test_maximal_segments():
     # words 0, 1 and 10 score; the gap of eight words costs more than the last is worth
     found = toxic_segments.maximal_segments(np.array([0, 1, 10]), np.array([2.0, 2.0, 1.0]), 0.5)
