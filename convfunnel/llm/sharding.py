@@ -3,7 +3,8 @@
 Balanced label propagation: every document starts in a shard of its own hash.
 In each round a group of linked documents looks where most of its members are
 among the shards with room, and moves there as far as the shard's quota allows.
-Documents without links fill what is left, so shard sizes differ by one at most.
+Linked documents that have no shard after the last round are dealt group by
+group. Documents without links fill what is left, so shard sizes differ by one at most.
 """
 
 from __future__ import annotations
@@ -39,15 +40,33 @@ def _numbered(rows: DataFrame, group: str, total: int, into: str) -> DataFrame:
     return rows.withColumn("within", within).join(before, [group, "part"]).withColumn(into, F.col("before") + F.col("within")).drop("part", "within", "before")
 
 
-def settle_linked(rows: DataFrame, shards: int, quota: float) -> tuple[DataFrame, DataFrame]:
-    """Propagate labels among linked rows (row, link). Returns rows with their settled shard, and those without one."""
+def _group_by_group(rows: DataFrame, total: int, quota: float) -> DataFrame:
+    """Number rows (row, link) from 0 without a gap as ``place``, each group in one run: large groups first, single rows last."""
+    sizes = rows.groupBy("link").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    spread = F.pmod(F.xxhash64("link"), F.lit(int(total**0.5) + 1)) + 1
+    sizes = stored(sizes.withColumn("run", F.when(F.col("members") > quota / 10, 0).otherwise(spread).cast("int")), "left-groups")
+    runs = sizes.groupBy("run").agg(F.sum("members").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy("run"))
+    runs = stored(runs.select("run", (upto - F.col("rows")).alias("from"), upto.alias("upto")), "run-starts")
+    linked = runs.agg(F.max("upto")).first()[0] or 0
+    within = F.sum("members").over(Window.partitionBy("run").orderBy(F.desc("members"), "link")) - F.col("members")
+    starts = stored(sizes.withColumn("within", within).join(runs, "run").select("link", (F.col("from") + F.col("within")).alias("start")), "group-starts")
+    members = _numbered(rows.join(starts.select("link"), "link", "left_semi"), "link", total, "member").join(starts, "link")
+    single = _numbered(rows.join(starts, "link", "left_anti").select("row", F.lit(0).alias("all")), "all", total, "member")
+    return members.select("row", (F.col("start") + F.col("member")).alias("place")).unionByName(
+        single.select("row", (F.col("member") + linked).alias("place"))
+    )
+
+
+def settle_linked(rows: DataFrame, shards: int, quota: float) -> DataFrame:
+    """Propagate labels among linked rows (row, link). Returns the rows that settled, with their shard."""
     sizes = rows.groupBy("link").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     sizes = stored(sizes, "linked-groups")
     start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
     active = stored(rows.join(sizes, "link").select("row", "link", start.alias("shard")), "linked-rows")
     free = [quota] * shards
     settled = []
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         room = _at(free, F.col("shard"))
         here = active.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
         # prefer shards that can take the members, then those with most of them
@@ -60,7 +79,7 @@ def settle_linked(rows: DataFrame, shards: int, quota: float) -> tuple[DataFrame
         share = [min(1.0, free[s] / wanted[s]) if s in wanted else 0.0 for s in range(shards)]
         # small groups move as a whole or not at all, large ones as far as there is room
         large = F.col("n") > F.lit(quota / 10)
-        draw = F.when(large, _fraction("row")).otherwise(_fraction("link"))
+        draw = F.when(large, _fraction("row", F.lit(turn))).otherwise(_fraction("link", F.lit(turn)))
         moved = active.join(wishes, "link").withColumn("moves", draw < _at(share, F.col("wish")))
         moved = stored(moved.select("row", "link", "shard", "wish", "moves"), "moves")
         settled.append(moved.filter("moves").select("row", F.col("wish").alias("shard")))
@@ -75,8 +94,7 @@ def settle_linked(rows: DataFrame, shards: int, quota: float) -> tuple[DataFrame
     out = rows.select("row").limit(0).withColumn("shard", F.lit(0))
     for part in settled:
         out = out.unionByName(part)
-    out = stored(out, "settled")
-    return out, rows.select("row").join(out.select("row"), "row", "left_anti")
+    return stored(out, "settled")
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -99,17 +117,19 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     rows = stored(rows, "shard-rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    settled, others = settle_linked(rows.select("row", "link"), shards, total / shards)
+    settled = settle_linked(rows.select("row", "link"), shards, total / shards)
 
     placed = stored(_numbered(settled, "shard", total, "slot"), "placed")
     counts = {r.shard: r["count"] for r in placed.groupBy("shard").count().collect()}
     kept = [min(counts.get(s, 0), quotas[s]) for s in range(shards)]
-    # what is over a quota and what has no links fills the shards that have room, one after the other
-    over = placed.filter(F.col("slot") >= _at(quotas, F.col("shard"))).select("row")
-    rest = _numbered(others.unionByName(over).withColumn("all", F.lit(0)), "all", total, "place")
-    starts = [sum(quotas[:s]) - sum(kept[:s]) for s in range(shards)]
-    shard = sum((F.col("place") >= start).cast("int") for start in starts[1:]) if shards > 1 else F.lit(0)
-    filled = rest.withColumn("shard", shard)
-    filled = filled.select("row", "shard", (F.col("place") - _at(starts, F.col("shard")) + _at(kept, F.col("shard"))).alias("slot"))
-    both = placed.filter(F.col("slot") < _at(quotas, F.col("shard"))).select("row", "shard", "slot").unionByName(filled)
+    within = placed.filter(F.col("slot") < _at(quotas, F.col("shard"))).select("row", "shard", "slot")
+    # what is over a quota or has no shard yet fills the shards that have room, the emptiest first
+    rest = stored(rows.select("row", "link").join(within.select("row"), "row", "left_anti"), "left-rows")
+    rest = _group_by_group(rest, total, total / shards)
+    order = sorted(range(shards), key=lambda s: (kept[s] - quotas[s], s))
+    starts = [sum(quotas[s] - kept[s] for s in order[:i]) for i in range(shards)]
+    nth = sum((F.col("place") >= start).cast("int") for start in starts[1:]) if shards > 1 else F.lit(0)
+    filled = rest.withColumn("nth", nth).withColumn("shard", _at(order, F.col("nth")))
+    filled = filled.select("row", "shard", (F.col("place") - _at(starts, F.col("nth")) + _at(kept, F.col("shard"))).alias("slot"))
+    both = within.unionByName(filled)
     return rows.join(both, "row").select("doc_id", "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))

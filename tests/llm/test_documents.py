@@ -168,6 +168,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, rows):
     assert sum(len(s) > 1 for s in shards.values()) <= 2
 
 
+def test_a_group_larger_than_a_shard_fills_few_shards(spark):
+    texts = ["one text that fills several shards"] * 1000 + [f"text {i}" for i in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.shard_documents(docs, shards=12).collect()
+    assert set(Counter(r.shard for r in found).values()) == {250}
+    assert len({(r.shard, r.slot) for r in found}) == 3000
+    assert len({r.shard for r in found if r.doc_id < 1000}) <= 7
+
+
 def test_empty_tables(none, tmp_path):
     assert setsketch.near_duplicates(none).count() == 0
     assert quality_rules.quality_verdicts(none).count() == 0
