@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convfunnel.llm.components import connected_components
 from convfunnel.llm.tables import fresh_names, stored
 
+#: Pages that share this part of their text in whole lines are near copies; they are found by BANDS keys of ROWS lines each.
+ALIKE, BANDS, ROWS = 0.7, 10, 3
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -20,24 +24,59 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def near_copies(pages: DataFrame) -> DataFrame:
+    """Group pages (node, host, lines with key and length) that are near copies of each other: node and component.
+
+    A band's key is made of lines drawn with a chance in proportion to their
+    length, so pages agree on it as far as they share text. The pages of a key
+    are compared with its first page.
+    """
+
+    def drawn(nth: Column) -> Column:
+        def place(line: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(line["key"], nth), 11) + 0.5) / F.lit(float(1 << 53))
+            return F.struct((-F.log(uniform) / line["length"]).alias("at"), line["key"].alias("key"))
+
+        return F.array_min(F.transform("lines", place))["key"]
+
+    bands = F.array(*(F.xxhash64("host", F.lit(b), *(drawn(F.lit(b * ROWS + i)) for i in range(ROWS))) for b in range(BANDS)))
+    keys = stored(pages.filter(F.size("lines") > 0).select("node", F.explode(bands).alias("band")), "page-bands")
+    shared = keys.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
+    pairs = stored(keys.join(shared.select("band", "first"), "band").filter("first <> node").select("first", "node").distinct(), "page-pairs")
+    lines = pages.select("node", "lines")
+    both = pairs.join(lines, "node").join(lines.toDF("first", "others"), "first")
+
+    def length(of: Column | str) -> Column:
+        return F.aggregate(of, F.lit(0).cast("long"), lambda total, x: total + x["length"])
+
+    common = length(F.array_intersect("lines", "others"))
+    alike = common >= ALIKE * (length("lines") + length("others") - common)
+    return connected_components(both.filter(alike).select(F.col("first").alias("a"), F.col("node").alias("b")))
+
+
 def site_boilerplate(docs: DataFrame, host: str, max_ratio: float, min_pages: int) -> DataFrame:
     """One row per host that has boilerplate: the host and the hashes of those lines.
 
-    Pages with equal texts count once, for the total and for each line, so a
-    page copied many times doesn't make boilerplate of its own lines. A host has
+    Pages with equal texts and near copies count once, for the total and for each
+    line, so a page copied many times doesn't make boilerplate of its own lines. A host has
     at most (lines per page) / ``max_ratio`` such lines.
     """
-    keys = F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key)
+    filled = F.filter(_lines(F.col("text")), lambda x: F.trim(x) != "")
+    keys = F.transform(filled, lambda x: F.struct(_line_key(x).alias("key"), F.length(F.trim(x)).cast("long").alias("length")))
     pages = (
         docs.filter("text is not null")
         .select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), F.array_distinct(keys).alias("lines"))
         .groupBy("host", "page")
         .agg(F.first("lines").alias("lines"))
     )
-    pages = stored(pages, "page-lines")
-    totals = stored(pages.groupBy("host").agg(F.count(F.lit(1)).alias("total")), "page-totals")
+    node = F.xxhash64(F.col("host").isNull(), "host", "page")
+    pages = stored(pages.select("host", node.alias("node"), "lines"), "page-lines")
+    pages = pages.join(near_copies(pages), "node", "left").withColumn("page", F.coalesce("component", "node"))
+    pages = stored(pages.select("host", "page", F.col("lines.key").alias("lines")), "grouped-pages")
+    totals = stored(pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("total")), "page-totals")
     holding = (
-        pages.select("host", F.explode("lines").alias("line"))
+        pages.select("host", "page", F.explode("lines").alias("line"))
+        .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("holding"))
         .filter(F.col("holding") >= min_pages)

@@ -99,6 +99,15 @@ def test_site_boilerplate_goes_only_where_it_is_frequent(spark):
     assert {d: found[d].text for d in unchanged} == unchanged
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    page = [f"line {i} of a page that was copied with small changes" for i in range(15)]
+    copies = ["\n".join([*page[:i], f"changed line {i} of this copy", *page[i + 1 :], "share this"]) for i in range(12)]
+    texts = copies + [f"a text of its own with number {i}\nshare this" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in line_frequency.drop_site_boilerplate(docs).collect()}
+    assert found == {i: t.removesuffix("\nshare this") for i, t in enumerate(texts)}
+
+
 def test_mix_reaches_its_targets(docs, rows):
     found = mixing.mix_sources(docs).collect()
     size = {r[0]: len(words(r[1])) for r in rows}
