@@ -277,7 +277,7 @@ def run_day(
     inputs: Inputs, store: ShardStore, ledger: Ledger, day: str, env: str = DEFAULT_ENV
 ) -> dict[str, str]:
     """One scheduled run: feed A shard, its NDJSON export, the ledger shard from the
-    written feed A, feed B shard and its CSV export. Returns the output locations.
+    written feed A, feed B shard and its CSV export. Returns where the exports are.
 
     The funnel is computed once and written as an intermediate table, which both
     feeds read; the writes are ordered so that a stop between any two of them is
@@ -290,13 +290,7 @@ def run_day(
     store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     feed_b = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
     csv = export_feed_b(store, feed_b)
-    return {
-        "feed_a": store.shard_path(FEED_A, day),
-        "ndjson": ndjson,
-        "ledger": store.shard_path(Ledger.TABLE, day),
-        "feed_b": store.shard_path(FEED_B, day),
-        "csv": csv,
-    }
+    return {"ndjson": ndjson, "csv": csv}
 
 
 def output_counts(inputs: Inputs, store: ShardStore, day: str, outputs: dict[str, str]) -> DataFrame:

@@ -72,17 +72,10 @@ def streaming_activation_feed(
         return acts.select(USER, "activated_at", F.col(fn.RUN_DAY).alias(DAY_COLUMN))
 
     def close(due: list[str], staged: DataFrame) -> None:
-        activations(due, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            DAY_COLUMN
-        ).parquet(store.table_root(ACTIVATIONS))
-        present = set(store.days(ACTIVATIONS))
-        empty = spark.createDataFrame([], "user_id string, activated_at timestamp")
-        for day in due:
-            if day not in present:
-                empty.write.mode("overwrite").parquet(store.shard_path(ACTIVATIONS, day))
+        store.write_shards(activations(due, staged), ACTIVATIONS, due, ACTIVATION_SCHEMA)
 
     closer = _drive(spark, tables_dir, store, "activation_feed", days, close, lambda: store.days(ACTIVATIONS))
-    out = store.read(ACTIVATIONS, ACTIVATION_SCHEMA).where(F.col(DAY_COLUMN).isin(days))
+    out = store.read(ACTIVATIONS, ACTIVATION_SCHEMA, days)
     open_days = closer.open_days()
     if open_days:
         provisional = activations(open_days, closer.staged())

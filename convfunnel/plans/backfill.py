@@ -130,8 +130,7 @@ def fold_ledger(
 def feed_a_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
     """Feed A shards of ``days`` with their run day."""
     return (
-        store.read(FEED_A, FEED_A_SCHEMA)
-        .where(F.col(DAY_COLUMN).isin(list(days)))
+        store.read(FEED_A, FEED_A_SCHEMA, days)
         .select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), "gclid", "timestampMicros")
     )
 
@@ -139,8 +138,7 @@ def feed_a_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
 def feed_b_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
     cols = [f.name for f in FEED_B_SCHEMA.fields]
     return (
-        store.read(FEED_B, FEED_B_SCHEMA)
-        .where(F.col(DAY_COLUMN).isin(list(days)))
+        store.read(FEED_B, FEED_B_SCHEMA, days)
         .select(F.col(DAY_COLUMN).alias(fn.RUN_DAY), *cols)
     )
 
@@ -148,27 +146,8 @@ def feed_b_rows(store: ShardStore, days: Sequence[str]) -> DataFrame:
 def write_shards_by_day(
     store: ShardStore, table: str, rows: DataFrame, days: Sequence[str], schema
 ) -> None:
-    """Replace the shards of all ``days`` from ``rows`` (with ``run_day``) in one job.
-
-    Days present in ``rows`` are replaced by a dynamic partition overwrite;
-    days with no rows get an explicitly empty shard, so stale rows never
-    survive a rerun.
-    """
-    spark = store.spark
-    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-    out = rows.where(F.col(fn.RUN_DAY).isin(list(days))).select(*cols, F.col(fn.RUN_DAY).alias(DAY_COLUMN))
-    work = store.work_path(f"shards-{table}-{days[0]}-{days[-1]}")
-    out.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(work)
-    staged = ShardStore(spark, work.rsplit("/", 1)[0])
-    present = set(staged.days(work.rsplit("/", 1)[1]))
-    data = spark.read.schema(out.schema).parquet(work)
-    data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(
-        store.table_root(table)
-    )
-    empty = spark.createDataFrame([], schema)
-    for day in days:
-        if day not in present:
-            store.write_shard(empty, table, day, schema)
+    """Replace the shards of all ``days`` from ``rows`` (with ``run_day``) at once."""
+    store.write_shards(rows.withColumnRenamed(fn.RUN_DAY, DAY_COLUMN), table, days, schema)
 
 
 def solve_suppression(

@@ -1,14 +1,15 @@
-"""Day-sharded Parquet tables and the ledger kept in them.
+"""Tables whose parts are replaced atomically, day-sharded tables, and the ledger kept in them.
 
-Layout: ``<root>/<table>/partition_day=<yyyyMMdd>/part-*.parquet``. A shard is
-replaced by overwriting its own directory, so an empty result really empties
-the shard (dynamic partition overwrite would keep the old rows when the new
-result has none), and other shards are never touched.
+Layout: ``<root>/<table>/<key>=<value>/slot=<0 or 1>/part-*.parquet`` and
+``<root>/<table>/_manifests/<number>.json``. The newest manifest says which slot of
+which part counts, so a write that was cut off is never seen.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,89 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def with_day(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(DAY_COLUMN, T.StringType())])
+class PartedTable:
+    """A Parquet table in parts, one per value of ``key``; parts are replaced as a whole or not at all.
+
+    Every part has two slots, and a write fills the one that readers don't use. The
+    new parts count, all at once, when a manifest with the next number names them.
+    After a stop at any point readers see the old parts, and the next write
+    replaces the remains. A manifest can also hold the writer's ``progress``, so
+    that a restarted writer knows what the table already holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self._manifests = f"{self.root}/_manifests"
+
+    def _latest(self) -> tuple[int, dict]:
+        fs, folder = _hadoop_path(self.spark, self._manifests)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        number = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+        if not number:
+            return 0, {"parts": {}, "progress": None}
+        stream = fs.open(_hadoop_path(self.spark, f"{self._manifests}/{number}.json")[1])
+        try:
+            return number, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, manifest: dict) -> None:
+        """Write the manifest aside and rename it; fails if another writer took the number."""
+        fs, aside = _hadoop_path(self.spark, f"{self._manifests}/{uuid.uuid4().hex}.tmp")
+        out = fs.create(aside, False)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        jvm = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(getattr(jvm, "Options$Rename"), 0)
+        target = jvm.Path(f"{self._manifests}/{number}.json")
+        files = jvm.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.rename(fs.makeQualified(aside), fs.makeQualified(target), options)
+
+    def parts(self) -> list[str]:
+        """The values of ``key`` that have been written, in order; a part without rows counts."""
+        return sorted(self._latest()[1]["parts"])
+
+    def progress(self):
+        """What the last writer noted, or None."""
+        return self._latest()[1]["progress"]
+
+    def _folder(self, part: str, slot: int) -> str:
+        return f"{self.root}/{self.key}={part}/slot={slot}"
+
+    def replace_part(self, rows: DataFrame, part: str) -> None:
+        """Replace one part by ``rows``, which don't hold the key; its schema is kept even without rows."""
+        number, manifest = self._latest()
+        slot = int(manifest["parts"].get(part) == 0)
+        rows.write.mode("overwrite").parquet(self._folder(part, slot))
+        manifest["parts"][part] = slot
+        self._publish(number + 1, manifest)
+
+    def replace_parts(self, rows: DataFrame, filled: Iterable[str], empty: Iterable[str] = (), progress=None) -> None:
+        """Replace several parts at once by ``rows``, which hold the key as a string.
+
+        ``filled`` lists the parts that have rows, ``empty`` those to be left without.
+        """
+        number, manifest = self._latest()
+        parts, filled = manifest["parts"], list(filled)
+        slots = {part: int(parts.get(part) == 0) for part in filled}
+        if filled:
+            second = [part for part in filled if slots[part]]
+            slot = F.when(F.col(self.key).isin(second), 1).otherwise(0) if second else F.lit(0)
+            rows.withColumn("slot", slot).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                self.key, "slot"
+            ).parquet(self.root)
+        parts.update(slots | dict.fromkeys(empty))
+        self._publish(number + 1, {"parts": parts, "progress": manifest["progress"] if progress is None else progress})
+
+    def read(self, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
+        """Rows of all parts, or of those given, with the key as last column; no other part's files are listed."""
+        slots = self._latest()[1]["parts"]
+        wanted = slots if parts is None else [part for part in parts if part in slots]
+        folders = [self._folder(part, slots[part]) for part in wanted if slots[part] is not None]
+        full = T.StructType([*schema.fields, T.StructField(self.key, T.StringType())])
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*folders).select(*full.names)
 
 
 # Day of the shard that only gives an empty table its schema on disk.
@@ -55,54 +137,44 @@ class ShardStore:
         """A place for an intermediate table of this run only; no other run overwrites it."""
         return f"{self.root}/_work/{self._run}/{name}"
 
-    def table_root(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def shard_path(self, table: str, day: str) -> str:
-        return f"{self.table_root(table)}/{DAY_COLUMN}={day}"
+    def table(self, table: str, key: str = DAY_COLUMN) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/{table}", key)
 
     def days(self, table: str) -> list[str]:
-        """Days that have a shard directory, in date order (a metadata listing)."""
-        fs, hpath = _hadoop_path(self.spark, self.table_root(table))
-        if not fs.exists(hpath):
-            return []
-        prefix = f"{DAY_COLUMN}="
-        found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix) and name != prefix + SCHEMA_DAY:
-                found.append(name[len(prefix):])
-        return sorted(found)
-
-    def init_table(self, table: str, schema: T.StructType) -> str:
+        """Days whose shard was written to its end, in date order."""
+        return [day for day in self.table(table).parts() if day != SCHEMA_DAY]
+
+    def init_table(self, table: str, schema: T.StructType) -> None:
         """Create an empty table unless it exists; one file without rows holds its schema."""
-        root = self.table_root(table)
-        if not path_exists(self.spark, root):
+        if not self.table(table).parts():
             self.write_shard(self.spark.createDataFrame([], schema), table, SCHEMA_DAY, schema)
-        return root
 
-    def write_shard(self, df: DataFrame, table: str, day: str, schema: T.StructType) -> str:
+    def write_shard(self, df: DataFrame, table: str, day: str, schema: T.StructType) -> None:
         """Replace the shard of ``day`` with ``df`` (projected onto ``schema``)."""
-        path = self.shard_path(table, day)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(path)
-        return path
+        self.table(table).replace_part(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), day)
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """Every shard of ``table`` with its ``partition_day``; empty when the table is missing.
+    def write_shards(self, rows: DataFrame, table: str, days: Sequence[str], schema: T.StructType) -> None:
+        """Replace the shards of all ``days`` at once from ``rows``, which hold ``partition_day``.
 
-        Only a missing table reads as empty; any other read error propagates.
-        Filters on ``partition_day`` prune shards before any file is opened.
+        Days without rows get an empty shard, so stale rows never survive a rerun.
         """
-        full = with_day(schema)
-        root = self.table_root(table)
-        if not path_exists(self.spark, root):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", root).parquet(root)
+        columns = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        out = rows.where(F.col(DAY_COLUMN).isin(list(days))).select(*columns, DAY_COLUMN)
+        work = self.work_path(f"shards-{table}-{uuid.uuid4().hex[:8]}")
+        out.write.parquet(work)
+        staged = self.spark.read.schema(out.schema).parquet(work)
+        filled = {row[0] for row in staged.select(DAY_COLUMN).distinct().collect()}
+        self.table(table).replace_parts(staged, filled, set(days) - filled)
+
+    def read(self, table: str, schema: T.StructType, days: Iterable[str] | None = None) -> DataFrame:
+        """Every shard of ``table``, or those of ``days``, with their ``partition_day``.
+
+        Only a missing table or shard reads as empty; any other read error propagates.
+        """
+        return self.table(table).read(schema, days)
 
     def read_shard(self, table: str, day: str, schema: T.StructType) -> DataFrame:
-        return self.read(table, schema).where(F.col(DAY_COLUMN) == F.lit(day))
+        return self.read(table, schema, [day])
 
 
 class Ledger:
@@ -136,10 +208,10 @@ class Ledger:
         """Shards dated strictly before ``day``: the ones that suppress a run of ``day``."""
         return self.shards().where(F.col(DAY_COLUMN) < F.lit(day))
 
-    def write(self, users: DataFrame, day: str) -> str:
-        return self.store.write_shard(users, self.TABLE, day, LEDGER_SCHEMA)
+    def write(self, users: DataFrame, day: str) -> None:
+        self.store.write_shard(users, self.TABLE, day, LEDGER_SCHEMA)
 
     def last_day(self) -> str | None:
-        """The newest shard day, i.e. the last completed run."""
-        row = self.shards().agg(F.max(DAY_COLUMN).alias("d")).first()
-        return row["d"] if row else None
+        """The newest shard day, i.e. the last completed run; a shard without users counts."""
+        given = None if self.base is None else self.base.agg(F.max(DAY_COLUMN)).first()[0]
+        return max([*self.written_days(), *([given] if given else [])], default=None)
