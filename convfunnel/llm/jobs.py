@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convfunnel.llm import (
+    collocations,
     compression_quality,
     line_frequency,
     mixing,
     packing,
+    pieces,
     quality_rules,
     setsketch,
     sharding,
@@ -105,3 +107,19 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = token_files.read_token_files(spark, path)
     digests = stored(found.select("file", "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-digests")
     return token_files.with_corpus_starts(digests).drop("file")
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language whose words belong together most."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they give back, as counts and digests."""
+    encoded = pieces.encode_documents(read(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), end_id=2, decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -123,9 +123,13 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
 
 
 def with_corpus_starts(documents: DataFrame) -> DataFrame:
-    """Turn starts within files into starts within the corpus; needs every document's row."""
+    """Turn starts within files into starts within the corpus; needs every document's row.
+
+    Files count in the order in which they were written, by the number in their names.
+    """
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     sizes = documents.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    upto = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0))
+    upto = F.sum("tokens").over(Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, 0))
     before = sizes.select(F.col("file").alias("_file"), (upto - F.col("tokens")).alias("_before"))
-    joined = documents.join(F.broadcast(before), F.col("file") == F.col("_file"))
+    joined = documents.join(before, F.col("file") == F.col("_file"))
     return joined.withColumn("start", F.col("start") + F.col("_before")).drop("_file", "_before")

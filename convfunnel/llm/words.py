@@ -149,3 +149,9 @@ class Block:
         fresh[1:] = values[1:] != values[:-1]
         fresh[bounds[:-1][bounds[:-1] < len(values)]] = True
         return values[fresh], np.concatenate(([0], np.cumsum(fresh)))[bounds]
+
+    def span_hashes(self, hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """The hash of the ``size`` words from each place on; ``hashes`` are all words'."""
+        up, down = _powers(max(2 * BLOCK_BYTES, 1 << len(self.data).bit_length()))
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)))
+        return mixed((sums[at + size] - sums[at]) * down[at])
