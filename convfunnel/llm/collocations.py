@@ -31,7 +31,7 @@ SAMPLE, LEAST_SAMPLED = 0.125, 2
 #: The table of proposals has two to this power of bits (16 MB).
 TABLE_BITS = 27
 #: Phrases whose counts a task adds up before it hands them on.
-HELD = 3_000_000
+HELD = 1_000_000
 #: Parts in which a language's phrases are ranked before the best of all parts are.
 PARTS = 64
 
@@ -119,9 +119,9 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, tables: tuple[np.n
     held: list[list[np.ndarray]] = []
 
     def summed() -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
-        _, at, n = np.unique(columns[-1], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(c[at].view(np.int64)) for c in columns[:-1]), pa.array(n, pa.int64())], names=["lang", "a", "b", "c", "n"])
+        _, at, n = np.unique(np.concatenate([h[-1] for h in held]), return_index=True, return_counts=True)
+        columns = (np.concatenate([h[i] for h in held])[at].view(np.int64) for i in range(4))
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n, pa.int64())], names=["lang", "a", "b", "c", "n"])
 
     for batch in batches:
         langs = _language_keys(batch.column(0))
