@@ -12,6 +12,7 @@ from convfunnel.operators.suppression import suppress_reported as _suppress
 from convfunnel.operators.suppression import suppress_reported_strict
 from convfunnel.plans import feeds
 from convfunnel.schema import (
+    CLICK,
     DAY_COLUMN,
     DEFAULT_RULES,
     EVENT_LOG_SCHEMA,
@@ -28,6 +29,7 @@ from convfunnel.sources.exports import (
     read_ndjson,
 )
 from convfunnel.jobs.inputs import DEFAULT_DAY, DEFAULT_ENV, Inputs, run_start
+from convfunnel.jobs.streaming import click_users
 from convfunnel.sources.store import Ledger, ShardStore
 
 FEED_A = "feed_a"
@@ -204,19 +206,32 @@ def merged_click_feed(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
     return store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
 
 
-def _update_ledger(inputs: Inputs, store: ShardStore, ledger: Ledger, day: str) -> DataFrame:
+def _update_ledger(inputs: Inputs, store: ShardStore, ledger: Ledger, day: str, click_index: bool = False) -> DataFrame:
     """Write feed A for ``day``, then the ledger shard from the written feed."""
     clicks = stored_funnel(inputs, store, day).clicks
     feed = _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
-    ledger.write(feeds.ledger_update(inputs.history(), feed), day)
+    ledger.write(feeds.ledger_update(_click_history(inputs, store, feed, click_index), feed), day)
     return store.read_shard(Ledger.TABLE, day, LEDGER_SCHEMA)
 
 
-def ledger_update(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """The ledger shard of ``day``: every user ever seen with a click of that day's feed A."""
+def _click_history(inputs: Inputs, store: ShardStore, feed: DataFrame, click_index: bool) -> DataFrame:
+    """User and click of every row ever written, or the indexed pairs that can hold a click of ``feed``."""
+    if not click_index:
+        return inputs.history()
+    pairs = click_users(inputs.spark, inputs.tables_dir, store).read(feed.select(F.col("gclid").alias("click")))
+    return pairs.select(USER, F.col("click").alias(CLICK))
+
+
+def ledger_update(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, click_index: bool = False) -> DataFrame:
+    """The ledger shard of ``day``: every user ever seen with a click of that day's feed A.
+
+    With ``click_index`` the users come from the store's table of clicks and users,
+    which first takes in the files added to the logs since its last use. That needs
+    a durable store, and logs that grow by new files and never rewrite old ones.
+    """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("ledger_update")
-    return _update_ledger(inputs, store, inputs.ledger(store), day).select(USER)
+    return _update_ledger(inputs, store, inputs.ledger(store), day, click_index).select(USER)
 
 
 def replace_ledger_shard(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -274,7 +289,7 @@ def export_merged_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
 
 
 def run_day(
-    inputs: Inputs, store: ShardStore, ledger: Ledger, day: str, env: str = DEFAULT_ENV
+    inputs: Inputs, store: ShardStore, ledger: Ledger, day: str, env: str = DEFAULT_ENV, click_index: bool = False
 ) -> dict[str, str]:
     """One scheduled run: feed A shard, its NDJSON export, the ledger shard from the
     written feed A, feed B shard and its CSV export. Returns where the exports are.
@@ -286,7 +301,7 @@ def run_day(
     funnel = stored_funnel(inputs, store, day)
     feed_a = _write_feed_a(store, feeds.primary_feed_rows(funnel.clicks, ledger.before(day)), day)
     ndjson = export_feed_a(store, feed_a, day, env)
-    ledger.write(feeds.ledger_update(inputs.history(), feed_a), day)
+    ledger.write(feeds.ledger_update(_click_history(inputs, store, feed_a, click_index), feed_a), day)
     store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     feed_b = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
     csv = export_feed_b(store, feed_b)
@@ -314,11 +329,11 @@ def output_counts(inputs: Inputs, store: ShardStore, day: str, outputs: dict[str
 
 
 def daily_run(
-    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, env: str = DEFAULT_ENV
+    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, env: str = DEFAULT_ENV, click_index: bool = False
 ) -> DataFrame:
-    """One scheduled run of ``day``; returns the rows written per output."""
+    """One scheduled run of ``day``; returns the rows written per output. ``click_index`` is as in ``ledger_update``."""
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("daily_run")
     ledger = inputs.ledger(store)
-    outputs = run_day(inputs, store, ledger, day, env)
+    outputs = run_day(inputs, store, ledger, day, env, click_index)
     return output_counts(inputs, store, day, outputs)

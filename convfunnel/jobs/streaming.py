@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,11 +12,12 @@ from convfunnel.functions.time import day_range
 from convfunnel.jobs.inputs import Inputs
 from convfunnel.operators import funnel as fn
 from convfunnel.plans import backfill as bf
-from convfunnel.schema import ACTIVITY, CLICK, DATE, DAY_COLUMN, DEFAULT_RULES, MODIFIED, SOURCE, TS, USER
+from convfunnel.schema import ACTIVITY, CLICK, CONVERSION_ID, DATE, DAY_COLUMN, DEFAULT_RULES, MODIFIED, SOURCE, TS, USER
 from convfunnel.sources.conversions import valid_user
-from convfunnel.sources.store import Ledger, ShardStore, path_exists
+from convfunnel.sources.store import Ledger, ShardStore
 from convfunnel.streaming.activity_counts import hourly_counts
 from convfunnel.streaming.current_conversions import current_versions
+from convfunnel.streaming.keyed_tables import KeyedTable
 from convfunnel.streaming.run_days import EVENT_DAY, DayCloser, staged_window_rows, visible_to_run_day
 from convfunnel.streaming.sources import LOG_SCHEMA, stream_conversions
 
@@ -137,35 +140,62 @@ def streaming_suppressed_feed(
     return rows
 
 
-def streaming_current_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of every conversion, from the log read as a stream.
-
-    Each micro-batch adds its own latest versions to the stored table, under the
-    batch's number, so a replayed batch replaces itself and no batch rewrites
-    what came before. Versions that later batches outdated are left out when the
-    table is read.
-    """
-    store = Inputs(spark, tables_dir).store("streaming_current_conversions")
-    table = f"{store.root}/current_conversions"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current_versions(batch, store.work_path(f"batch-{batch_id}")).write.mode("overwrite").parquet(
-            f"{table}/batch={batch_id}"
-        )
-
+def _apply_stream(stream: DataFrame, store: ShardStore, name: str, apply) -> None:
+    """Hand every new micro-batch to ``apply`` until the available input is used up."""
     query = (
-        stream_conversions(spark, tables_dir, max_files=MAX_FILES)
-        .select(*LOG_SCHEMA.names)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{store.root}/_streams/current_conversions/checkpoint")
+        stream.writeStream.foreachBatch(lambda batch, batch_id: apply(batch))
+        .option("checkpointLocation", f"{store.root}/_streams/{name}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    versions = spark.read.schema(LOG_SCHEMA).parquet(table).select(*LOG_SCHEMA.names)
-    return current_versions(versions, store.work_path("merged"))
+
+
+def current_conversions(spark: SparkSession, tables_dir: str, store: ShardStore) -> KeyedTable:
+    """The store's table of current conversions, brought up to date with the rows that arrived since."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return current_versions(rows, store.work_path(f"current-{uuid.uuid4().hex[:8]}"))
+
+    table = KeyedTable(store, "current_conversions", LOG_SCHEMA, CONVERSION_ID, newest)
+    stream = stream_conversions(spark, tables_dir, max_files=MAX_FILES).select(*LOG_SCHEMA.names)
+    _apply_stream(stream, store, "current_conversions", table.apply)
+    return table
+
+
+def streaming_current_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every conversion, kept in one table as the log arrives.
+
+    Each micro-batch rewrites the buckets of the conversions that it holds, so outdated
+    versions don't stay in the table, and a replayed batch changes nothing.
+    """
+    return current_conversions(spark, tables_dir, Inputs(spark, tables_dir).store("streaming_current_conversions")).read()
+
+
+CLICK_USER_SCHEMA = T.StructType(
+    [T.StructField("click", T.StringType()), T.StructField(USER, T.StringType()), T.StructField("first_written", T.TimestampType())]
+)
+
+
+def click_users(spark: SparkSession, tables_dir: str, store: ShardStore) -> KeyedTable:
+    """The store's table of (click, user) pairs, brought up to date with the rows that arrived since."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("click", USER).agg(F.min("first_written").alias("first_written"))
+
+    table = KeyedTable(store, "click_users", CLICK_USER_SCHEMA, "click", earliest)
+    stream = stream_conversions(spark, tables_dir, max_files=MAX_FILES).where(F.col(CLICK).isNotNull() & F.col(USER).isNotNull())
+    pairs = stream.select(F.col(CLICK).alias("click"), USER, F.col(MODIFIED).alias("first_written"))
+    _apply_stream(pairs, store, "click_users", lambda batch: table.apply(earliest(batch)))
+    return table
+
+
+def click_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which users were seen with which ad click, and since when, kept current as the log arrives.
+
+    With it, a day's ledger update reads the buckets of the day's clicks instead of all history.
+    """
+    return click_users(spark, tables_dir, Inputs(spark, tables_dir).store("click_user_index")).read()
 
 
 def streaming_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ class PartedTable:
     Every part has two slots, and a write fills the one that readers don't use. The
     new parts count, all at once, when a manifest with the next number names them.
     After a stop at any point readers see the old parts, and the next write
-    replaces the remains. A manifest can also hold the writer's ``progress``, so
-    that a restarted writer knows what the table already holds.
+    replaces the remains. With ``within``, the files of a part are divided
+    by that column, so that readers who filter on it open only what they need.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+    def __init__(self, spark: SparkSession, root: str, key: str, within: str | None = None):
+        self.spark, self.root, self.key, self.within = spark, root.rstrip("/"), key, within
         self._manifests = f"{self.root}/_manifests"
 
     def _latest(self) -> tuple[int, dict]:
@@ -55,7 +55,7 @@ class PartedTable:
         names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         number = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
         if not number:
-            return 0, {"parts": {}, "progress": None}
+            return 0, {"parts": {}}
         stream = fs.open(_hadoop_path(self.spark, f"{self._manifests}/{number}.json")[1])
         try:
             return number, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -78,10 +78,6 @@ class PartedTable:
         """The values of ``key`` that have been written, in order; a part without rows counts."""
         return sorted(self._latest()[1]["parts"])
 
-    def progress(self):
-        """What the last writer noted, or None."""
-        return self._latest()[1]["progress"]
-
     def _folder(self, part: str, slot: int) -> str:
         return f"{self.root}/{self.key}={part}/slot={slot}"
 
@@ -93,7 +89,7 @@ class PartedTable:
         manifest["parts"][part] = slot
         self._publish(number + 1, manifest)
 
-    def replace_parts(self, rows: DataFrame, filled: Iterable[str], empty: Iterable[str] = (), progress=None) -> None:
+    def replace_parts(self, rows: DataFrame, filled: Iterable[str], empty: Iterable[str] = ()) -> None:
         """Replace several parts at once by ``rows``, which hold the key as a string.
 
         ``filled`` lists the parts that have rows, ``empty`` those to be left without.
@@ -105,10 +101,10 @@ class PartedTable:
             second = [part for part in filled if slots[part]]
             slot = F.when(F.col(self.key).isin(second), 1).otherwise(0) if second else F.lit(0)
             rows.withColumn("slot", slot).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                self.key, "slot"
+                self.key, "slot", *[self.within] * (self.within is not None)
             ).parquet(self.root)
         parts.update(slots | dict.fromkeys(empty))
-        self._publish(number + 1, {"parts": parts, "progress": manifest["progress"] if progress is None else progress})
+        self._publish(number + 1, manifest)
 
     def read(self, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
         """Rows of all parts, or of those given, with the key as last column; no other part's files are listed."""
