@@ -13,9 +13,10 @@ from convfunnel.operators.funnel import RUN_DAY
 from convfunnel.plans import analytics as an
 from convfunnel.plans import backfill as bf
 from convfunnel.jobs import daily
-from convfunnel.jobs.streaming import run_visible_days
+from convfunnel.jobs.streaming import current_conversions, run_visible_days
 from convfunnel.operators.ledger import reported_users
-from convfunnel.schema import DAY_COLUMN, EVENT_COLUMNS, FEED_A_SCHEMA, FEED_B_SCHEMA, LEDGER_SCHEMA, MODIFIED, USER
+from convfunnel.schema import DAY_COLUMN, EVENT_COLUMNS, FEED_A_SCHEMA, FEED_B_SCHEMA, MODIFIED, USER
+from convfunnel.sources.conversions import valid_user
 from convfunnel.sources.exports import export_csv, export_ndjson, outbound_file_name, publish_as_file
 from convfunnel.sources.store import Ledger, ShardStore
 
@@ -133,8 +134,8 @@ def catch_up_feed(
 
     First the range is run on what each day's run could see. Then all rows count:
     a user without any sent click gives the clicks of the first day that has some.
-    Every user seen with a returned click enters the ledger shard of ``last``, so
-    later runs don't send them again. Returns ``run_day, user_id, gclid,
+    Every user seen with a returned click enters the ledger for good, as reported on
+    ``last``, so neither later runs nor further calls send them again. Returns ``run_day, user_id, gclid,
     timestampMicros``.
     """
     inputs = Inputs(spark, tables_dir)
@@ -142,6 +143,7 @@ def catch_up_feed(
     ledger, days, work = inputs.ledger(store), day_range(first, last), store.work_path("catch-up")
     run_visible_days(store, ledger, days, inputs.log([*EVENT_COLUMNS, MODIFIED], with_source=False))
     earlier = inputs.ledger_table().where((F.col(DAY_COLUMN) < first) & F.col(USER).isNotNull()).select(USER)
+    earlier = earlier.unionByName(ledger.extra().select(USER))
     reported = earlier.unionByName(reported_users(inputs.history(), bf.feed_a_rows(store, days))).distinct()
     clicks = bf.range_funnel(inputs.events(), first, last, work).clicks.where("click is not null")
     missed = bf.materialize(clicks.join(reported, USER, "left_anti"), f"{work}/missed")
@@ -150,12 +152,34 @@ def catch_up_feed(
         RUN_DAY, USER, F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros")
     )
     found = bf.materialize(found.distinct(), f"{work}/found")
-    known = store.read_shard(Ledger.TABLE, last, LEDGER_SCHEMA).select(USER)
-    users = known.unionByName(reported_users(inputs.history(), found)).distinct()
-    ledger.write(bf.materialize(users, f"{work}/users"), last)
+    ledger.add_extra(reported_users(inputs.history(), found), last)
     return found
 
 
+def retract_conversions(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str = DEFAULT_FIRST_DAY,
+    last: str = DEFAULT_LAST_DAY,
+) -> DataFrame:
+    """Clicks that the daily runs of a range sent, but that the log as it stands no longer supports.
+
+    Each day is run on what it could see. A click it sent is upheld if the current
+    versions of all conversions still give some user that click at the same activation
+    time; restated, copied and late rows can change that. Returns the distinct
+    ``run_day, gclid, timestampMicros`` to withdraw.
+    """
+    inputs = Inputs(spark, tables_dir)
+    store = inputs.store("retract_conversions")
+    days, work = day_range(first, last), store.work_path("retract")
+    run_visible_days(store, inputs.ledger(store), days, inputs.log([*EVENT_COLUMNS, MODIFIED], with_source=False))
+    sent = bf.feed_a_rows(store, days).where("gclid is not null").distinct()
+    current = current_conversions(spark, tables_dir, store).read().where(valid_user())
+    clicks = bf.range_funnel(current.select(*EVENT_COLUMNS), first, last, work).clicks
+    upheld = clicks.select(RUN_DAY, F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros"))
+    return sent.join(upheld, [RUN_DAY, "gclid", "timestampMicros"], "left_anti")
+
+
 def resume_backfill(spark: SparkSession, tables_dir: str, last: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Continue a stopped backfill from the day after the newest ledger shard up to ``last``.
 

@@ -294,6 +294,15 @@ SELECT DISTINCT conversionId, {utc('conversionTimestamp')}, conversionDate, user
   floodlightActivityId, conversionVisitExternalClickId, floodlightEventRequestString, deviceSegment,
   conversionQuantity, {utc('conversionLastModifiedTimestamp')} FROM newest"""
 
+CLICK_USER_INDEX_SQL = f"""WITH {RAW}
+SELECT conversionVisitExternalClickId AS click, user_id, {utc('min(conversionLastModifiedTimestamp)')} AS first_written
+FROM raw WHERE conversionVisitExternalClickId IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL"""
+
+INGEST_EVENT_LOG_SQL = f"""WITH {RAW}
+SELECT source, CAST({utc('conversionTimestamp')} AS DATE) AS event_day, conversionId, {utc('conversionTimestamp')}, conversionDate,
+  user_id, floodlightActivity, floodlightActivityId, conversionVisitExternalClickId, floodlightEventRequestString,
+  deviceSegment, conversionQuantity, {utc('conversionLastModifiedTimestamp')} FROM raw"""
+
 USER_SOURCE_SPREAD_SQL = f"""WITH {RAW}
 SELECT sources, count(*) AS users FROM (
   SELECT user_id, count(DISTINCT source) AS sources FROM raw WHERE {VALID} GROUP BY user_id

@@ -222,9 +222,7 @@ def run_range(
     visible: Callable[[], "F.Column"] | None = None,
 ) -> None:
     """Feed A and ledger shards of ``days`` as a sequential daily fold would write them."""
-    prior = materialize(
-        ledger.shards().where(~F.col(DAY_COLUMN).isin(list(days))), f"{work}/prior"
-    )
+    prior = materialize(ledger.outside(days), f"{work}/prior")
     suppressed, shards = solve_suppression(prior, clicks, pairs, work, len(days) + 1, visible)
     kept = clicks.join(suppressed, [fn.RUN_DAY, USER], "left_anti")
     feed = feeds.primary_feed_rows(kept, None, by=[fn.RUN_DAY])

@@ -178,10 +178,12 @@ class Ledger:
 
     The ledger is an optional ``base`` DataFrame of ``(user_id, partition_day)``
     rows (for example an imported table) overlaid by the shards written to the
-    store: a shard written for a day replaces the base rows of that day.
+    store: a shard written for a day replaces the base rows of that day. Users whose
+    clicks were sent outside the daily runs are kept in shards of their own, which
+    no run replaces.
     """
 
-    TABLE = "ledger"
+    TABLE, EXTRA = "ledger", "ledger_extra"
 
     def __init__(self, store: ShardStore, base: DataFrame | None = None):
         self.store = store
@@ -190,7 +192,22 @@ class Ledger:
     def written_days(self) -> list[str]:
         return self.store.days(self.TABLE)
 
+    def extra(self) -> DataFrame:
+        return self.store.read(self.EXTRA, LEDGER_SCHEMA).select(USER, DAY_COLUMN)
+
+    def add_extra(self, users: DataFrame, day: str) -> None:
+        """Record users for good, as reported on ``day``."""
+        known = self.store.read_shard(self.EXTRA, day, LEDGER_SCHEMA).select(USER)
+        self.store.write_shard(known.unionByName(users.select(USER)).distinct(), self.EXTRA, day, LEDGER_SCHEMA)
+
+    def outside(self, days: Iterable[str]) -> DataFrame:
+        """What the ledger holds apart from the shards that runs of ``days`` write."""
+        return self._of_runs().where(~F.col(DAY_COLUMN).isin(list(days))).unionByName(self.extra())
+
     def shards(self) -> DataFrame:
+        return self._of_runs().unionByName(self.extra())
+
+    def _of_runs(self) -> DataFrame:
         written = self.store.read(self.TABLE, LEDGER_SCHEMA).select(USER, DAY_COLUMN)
         if self.base is None:
             return written

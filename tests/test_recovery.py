@@ -2,17 +2,22 @@
 
 import json
 import os
+import shutil
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from convfunnel.functions.time import day_range
 from convfunnel.jobs import backfill, daily, delivery, reports, schedule
 from convfunnel.jobs.inputs import DEFAULT_LAST_DAY, Inputs, run_start
 from convfunnel.plans import feeds
+from convfunnel.plans.backfill import feed_a_rows
 from convfunnel.plans.user_groups import linked_users
-from convfunnel.schema import CLICK, DAY_COLUMN, LEDGER_SCHEMA, USER
+from convfunnel.schema import CLICK, CONVERSION_ID, CONVERSION_LOG_TYPES, DAY_COLUMN, EVENT_COLUMNS, MODIFIED, REGIONS, TS, USER
 from convfunnel.sources.store import ShardStore
+from convfunnel.streaming.sources import LOG_SCHEMA
 
 
 def bag(df):
@@ -136,5 +141,40 @@ def test_catch_up_feed_holds_what_the_daily_runs_missed(spark, data_root, store)
         expected.update({(day, r[USER], r["click"], round(r["activated_at"].timestamp() * 1e6)) for r in rows})
         done |= {r[USER] for r in rows}
     assert got == expected and got
-    recorded = {r[USER] for r in ShardStore(spark, store).read_shard("ledger", days[-1], LEDGER_SCHEMA).collect()}
-    assert done <= recorded
+    ledger = inputs.ledger(ShardStore(spark, store))
+    assert done <= {r[USER] for r in ledger.shards().where(f"{DAY_COLUMN} = '{days[-1]}'").collect()}
+
+    # Neither a further call over some of the days nor the last day's run anew sends a click twice.
+    again = backfill.catch_up_feed(spark, folder, "20240113", "20240115").collect()
+    assert not {r.gclid for r in again} & {r[2] for r in got}
+    daily.daily_run(spark, folder, days[-1]).collect()
+    assert done <= {r[USER] for r in ledger.shards().where(f"{DAY_COLUMN} = '{days[-1]}'").collect()}
+
+
+def test_restated_conversions_are_retracted(spark, data_root, store):
+    days = day_range("20240113", "20240114")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for region in REGIONS:
+        os.makedirs(f"{folder}/conversions_{region}.parquet")
+        shutil.copy(f"{data_root}/sf0.01/conversions_{region}.parquet", f"{folder}/conversions_{region}.parquet/part-0.parquet")
+    shutil.copy(f"{data_root}/sf0.01/ledger_users.parquet", folder)
+    sent = {tuple(r) for r in daily.as_of_primary_click_feed(spark, folder, days[0]).collect() if r.gclid is not None}
+    withdrawn = min(sent)
+    rows = Inputs(spark, folder).log(list(CONVERSION_LOG_TYPES), with_source=False).where(F.col(CLICK) == withdrawn[0])
+    # A made-up restatement, long after the runs: everything with this click happened an hour earlier.
+    later = rows.withColumns({MODIFIED: F.col(MODIFIED) + F.expr("INTERVAL 90 DAYS"), TS: F.col(TS) - F.expr("INTERVAL 1 HOUR")})
+    later.write.mode("append").parquet(f"{folder}/conversions_emea.parquet")
+    got = {tuple(r) for r in backfill.retract_conversions(spark, folder, *days).collect()}
+    assert (days[0], *withdrawn) in got
+
+    versions = {}
+    for r in Inputs(spark, folder).log(list(CONVERSION_LOG_TYPES), with_source=False).collect():
+        versions.setdefault(r[CONVERSION_ID], set()).add(r)
+    newest = [r for rows in versions.values() for r in rows if r[MODIFIED] == max(x[MODIFIED] for x in rows)]
+    current = spark.createDataFrame(newest, LOG_SCHEMA).select(*EVENT_COLUMNS).where("user_id <> 'undefined'")
+    upheld = set()
+    for day in days:
+        clicks = feeds.day_funnel(current, day).clicks.collect()
+        upheld |= {(day, r["click"], round(r["activated_at"].timestamp() * 1e6)) for r in clicks}
+    sent = {tuple(r) for r in feed_a_rows(ShardStore(spark, store), days).collect() if r.gclid is not None}
+    assert got == sent - upheld and sent & upheld
