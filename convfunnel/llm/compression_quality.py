@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from convfunnel.llm.calibration import Logistic, fit_logistic
 
-#: Bytes of a dictionary at most, and of a text compressed at once, so that the dictionary helps in every part of it.
+#: Bytes of a dictionary unless asked otherwise, and of a text compressed at once, so that the dictionary helps in every part of it.
 DICTIONARY_BYTES, PART_BYTES = 1 << 19, 2048
 LEVEL, FOLDS = 3, 4
 
@@ -54,14 +54,14 @@ def _measures(texts: list[bytes], bad: bytes, good: bytes) -> np.ndarray:
     return out
 
 
-def _dictionaries(texts: list[bytes], labels: np.ndarray) -> tuple[bytes, bytes]:
+def _dictionaries(texts: list[bytes], labels: np.ndarray, most: int = DICTIONARY_BYTES) -> tuple[bytes, bytes]:
     """Dictionaries of equal size from bad and good texts, with a stretch from the middle of every text.
 
     All texts give equally much, as far as they are long enough, so no part of
     the labelled texts is missing.
     """
     kinds = [[t for t, y in zip(texts, labels, strict=True) if y == kind and t] for kind in (0, 1)]
-    size = min(DICTIONARY_BYTES, *(sum(map(len, k)) for k in kinds))
+    size = min(most, *(sum(map(len, k)) for k in kinds))
     out = []
     for kind in kinds:
         lengths = np.sort([len(t) for t in kind])
@@ -73,7 +73,7 @@ def _dictionaries(texts: list[bytes], labels: np.ndarray) -> tuple[bytes, bytes]
     return out[0], out[1]
 
 
-def fit_compression_model(labelled: DataFrame) -> CompressionModel:
+def fit_compression_model(labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> CompressionModel:
     """Fit on a bounded table of text and label (1 is good); it is collected.
 
     The calibration sees each text as compressed with dictionaries made without it.
@@ -86,8 +86,8 @@ def fit_compression_model(labelled: DataFrame) -> CompressionModel:
     fold, measures = np.arange(len(texts)) % FOLDS, np.zeros((len(texts), 4))
     for k in range(FOLDS):
         rest = [t for t, f in zip(texts, fold, strict=True) if f != k]
-        measures[fold == k] = _measures([t for t, f in zip(texts, fold, strict=True) if f == k], *_dictionaries(rest, labels[fold != k]))
-    return CompressionModel(*_dictionaries(texts, labels), fit_logistic(measures, labels))
+        measures[fold == k] = _measures([t for t, f in zip(texts, fold, strict=True) if f == k], *_dictionaries(rest, labels[fold != k], dictionary_bytes))
+    return CompressionModel(*_dictionaries(texts, labels, dictionary_bytes), fit_logistic(measures, labels))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Iterator[pa.RecordBatch]:
@@ -97,13 +97,16 @@ def _scores(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())], names=["doc_id", "score"])
 
 
-def compression_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def compression_scores(docs: DataFrame, labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
     """The probability that each text is good, learnt from ``labelled`` (text, label).
 
     Takes doc_id and text and returns doc_id and score, one row per input row.
+    ``dictionary_bytes`` bounds each of the two dictionaries: where the labelled texts
+    hold more, long ones give a stretch from their middle. The texts to score are
+    always compressed whole.
     Null texts count as empty. Without labelled rows every score is one half.
     An empty table gives an empty result.
     """
-    model = fit_compression_model(labelled)
+    model = fit_compression_model(labelled, dictionary_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(partial(_scores, model=model), "doc_id long, score double")

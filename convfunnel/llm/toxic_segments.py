@@ -7,11 +7,14 @@ follows from the extreme-value distribution of such scores in clean text, and
 the surprise of a text's significant segments is calibrated to a probability.
 
 A word that the labelled texts don't hold scores as the words that begin with the
-same characters, so that inflected and compounded forms share their evidence.
+same characters, so that inflected and compounded forms share their evidence. In
+scripts that don't part words by spaces, every two neighbouring characters count as
+a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,12 +34,17 @@ STEM_CHARACTERS, COST, LEAST_ODDS = 4, 0.05, 1.2
 PRIOR = 1.0
 #: Standard errors by which log-odds must be above the least, since some of many rare words are in toxic texts by chance.
 SURE = 2.0
-#: Toxic words and toxic stems kept at most, those with the most evidence first.
-MOST_STEMS = 20_000
 #: A segment is significant if a clean text of its length has this many as good on average, at most.
 SIGNIFICANT = 0.05
 
 
+#: Characters of scripts that don't part words: Thai to Lao, Burmese, Khmer, kana and Chinese characters.
+_UNPARTED = "[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]"
+_NEIGHBOURS = re.compile(f"({_UNPARTED})(?=({_UNPARTED}))")
+#: Bytes that such characters begin with.
+_UNPARTED_BYTES = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+
+
 class Lexicon(NamedTuple):
     """Sorted hashes with their log-odds; words with odds of 0 are harmless, whatever their stem."""
 
@@ -53,6 +61,14 @@ class ToxicModel(NamedTuple):
     calibration: Logistic
 
 
+def _with_words(texts: pa.Array) -> pa.Array:
+    """Texts in which every two neighbouring characters of a script without spaces stand as a word."""
+    data = texts.buffers()[-1]
+    if data is None or not _UNPARTED_BYTES[np.frombuffer(data, dtype=np.uint8)].any():
+        return texts
+    return pa.array([t and _NEIGHBOURS.sub(r"\1\2 ", t) for t in texts.to_pylist()], pa.large_string())
+
+
 def _stems(block: Block) -> np.ndarray:
     """Hashes of the first characters of each word."""
     characters = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
@@ -103,7 +119,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each label hold each word, and each stem; a stem's rows have no word."""
     for batch in batches:
         labels = batch.column(1).to_numpy()
-        for row, block in blocks(batch.column(0)):
+        for row, block in blocks(_with_words(batch.column(0))):
             all_words, all_stems = block.word_hashes(lower=True), _stems(block)
             for hashes in (all_words, all_stems):
                 parts = [np.unique(hashes[a:b]) for a, b in zip(block.words[:-1].tolist(), block.words[1:].tolist(), strict=True)]
@@ -129,7 +145,7 @@ def _sorted_odds(rows: list, key: str) -> tuple[np.ndarray, np.ndarray]:
 def _best_segments(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for _, block in blocks(batch.column(0)):
+        for _, block in blocks(_with_words(batch.column(0))):
             n = np.diff(block.words).tolist()
             rows += [(size, [s for *_, s in found]) for size, found in zip(n, _found(block, lexicon), strict=True)]
         sizes, scores = zip(*rows, strict=True) if rows else ((), ())
@@ -169,11 +185,8 @@ def fit_toxic_model(labelled: DataFrame) -> ToxicModel:
     odds = F.log(rate_toxic / rate_other)
     counts = stored(counts.select("word", "stem", odds.alias("odds"), "toxic", "other", rate_other.alias("rate")), "word-odds")
     error = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("other") + PRIOR))
-    evidence = [F.desc(F.col("odds") * F.col("toxic")), "word", "stem"]
-    toxic_words, toxic_stems = (
-        counts.filter(F.col("odds") > LEAST_ODDS + SURE * error).filter(kind).orderBy(*evidence).limit(MOST_STEMS)
-        for kind in ("word is not null", "word is null")
-    )
+    telling = counts.filter(F.col("odds") > LEAST_ODDS + SURE * error)
+    toxic_words, toxic_stems = telling.filter("word is not null"), telling.filter("word is null")
     toxic_stems = stored(toxic_stems.select("stem", "odds"), "toxic-stems")
     # words that other texts hold too are harmless even if their stem is toxic
     harmless = counts.filter("word is not null and other > 0").filter(F.col("odds") <= LEAST_ODDS)
@@ -196,7 +209,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: ToxicModel) -> Iterator[pa
     segment = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())]))
     for batch in batches:
         measures, passages = [], []
-        for _, block in blocks(batch.column(1)):
+        for _, block in blocks(_with_words(batch.column(1))):
             for n, found in zip(np.diff(block.words).tolist(), _found(block, model.lexicon), strict=True):
                 measures.append(_measures(n, [s for *_, s in found], model.decay, model.rate))
                 least = (np.log(model.rate * max(n, 1)) - np.log(SIGNIFICANT)) / model.decay

@@ -36,6 +36,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(p.first_word <= p.last_word for r in found for p in r.passages)
 
 
+def test_toxicity_in_scripts_without_spaces(spark):
+    # made-up words of Chinese characters, written without spaces; toxic passages stand in the middle of texts
+    rng = random.Random(3)
+    signs = [chr(c) for c in range(0x4E00, 0x4E00 + 300)]
+    harmless = ["".join(rng.sample(signs, 2)) for _ in range(400)]
+    toxic = ["".join(rng.sample(signs, 2)) for _ in range(12)]
+
+    def text(bad):
+        words = rng.choices(harmless, k=60)
+        return "".join(words[:30] + (rng.choices(toxic, k=8) if bad else []) + words[30:])
+
+    labelled = [(text(i % 3 == 0), int(i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(100)], "doc_id long, text string")
+    found = toxic_segments.toxicity_scores(docs, spark.createDataFrame(labelled, "text string, label int")).collect()
+    assert sum((r.score >= 0.5) == bool(r.doc_id % 2) for r in found) >= 95
+    assert all(r.passages for r in found if r.doc_id % 2 and r.score >= 0.5)
+
+
 def test_toxicity_in_scripts_of_several_bytes_a_letter(spark):
     # made-up words in Greek letters; toxic and harmless ones begin with the same letters
     rng = random.Random(7)
