@@ -32,6 +32,8 @@ SAMPLE, LEAST_SAMPLED = 0.125, 2
 TABLE_BITS = 27
 #: Phrases whose counts a task adds up before it hands them on.
 HELD = 1_000_000
+#: Texts copied at once, and counts handed on at once.
+ROWS, SENT = 500, 100_000
 #: Parts in which a language's phrases are ranked before the best of all parts are.
 PARTS = 64
 
@@ -52,6 +54,13 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(data)], offset=texts.offset)
 
 
+def _plain_blocks(texts: pa.Array) -> Iterator[tuple[int, Block]]:
+    """Blocks of plain texts with the row each begins at; only ROWS texts are copied at a time."""
+    for at in range(0, len(texts), ROWS):
+        for row, block in blocks(_plain_texts(texts.slice(at, ROWS))):
+            yield at + row, block
+
+
 def _language_keys(langs: pa.Array) -> np.ndarray:
     coded = langs.fill_null("und").dictionary_encode()
     keys = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in coded.dictionary.to_pylist()]
@@ -118,20 +127,21 @@ def _phrases(block: Block, langs: np.ndarray, longest: int, tables: tuple[np.nda
 def _counted(batches: Iterator[pa.RecordBatch], longest: int, tables: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
     held: list[list[np.ndarray]] = []
 
-    def summed() -> pa.RecordBatch:
+    def summed() -> Iterator[pa.RecordBatch]:
         _, at, n = np.unique(np.concatenate([h[-1] for h in held]), return_index=True, return_counts=True)
         columns = (np.concatenate([h[i] for h in held])[at].view(np.int64) for i in range(4))
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n, pa.int64())], names=["lang", "a", "b", "c", "n"])
+        sums = pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n, pa.int64())], names=["lang", "a", "b", "c", "n"])
+        yield from (sums.slice(i, SENT) for i in range(0, len(n), SENT))
 
     for batch in batches:
         langs = _language_keys(batch.column(0))
-        for row, block in blocks(_plain_texts(batch.column(1))):
+        for row, block in _plain_blocks(batch.column(1)):
             held += _phrases(block, langs[row : row + block.n], longest, tables)
             if sum(len(h[0]) for h in held) >= HELD:
-                yield summed()
+                yield from summed()
                 held = []
     if held:
-        yield summed()
+        yield from summed()
 
 
 def _frequent(docs: DataFrame, least: int, longest: int, tables: tuple[np.ndarray, ...] = ()) -> DataFrame:
@@ -162,7 +172,7 @@ def _spelled(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[p
     for batch in batches:
         langs = _language_keys(batch.column(0))
         names = batch.column(0).fill_null("und")
-        for row, block in blocks(_plain_texts(batch.column(1))):
+        for row, block in _plain_blocks(batch.column(1)):
             words = block.word_hashes()
             texts = np.repeat(np.arange(row, row + block.n), np.diff(block.words))
             keys = langs[texts] ^ words
