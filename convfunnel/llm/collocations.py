@@ -31,7 +31,7 @@ SAMPLE, LEAST_SAMPLED = 0.125, 2
 #: The table of proposals has two to this power of bits (16 MB).
 TABLE_BITS = 27
 #: Phrases whose counts a task adds up before it hands them on.
-HELD = 1_000_000
+HELD = 600_000
 #: Texts copied at once, and counts handed on at once.
 ROWS, SENT = 500, 100_000
 #: Parts in which a language's phrases are ranked before the best of all parts are.
@@ -146,6 +146,8 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int, tables: tuple[np.n
 
 def _frequent(docs: DataFrame, least: int, longest: int, tables: tuple[np.ndarray, ...] = ()) -> DataFrame:
     counts = docs.mapInArrow(partial(_counted, longest=longest, tables=tables), _COUNTS)
+    # the tasks have added up what they can, so another sum before the shuffle would only need memory
+    counts = counts.repartition("lang", "a", "b", "c")
     frequent = counts.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     return stored(frequent, "phrase-counts")
 
