@@ -3,9 +3,9 @@
 A document's distinct five-word shingles get a sketch: for each register the
 least of the shingles' exponential variates, kept as a whole power of BASE. Equal
 registers are likely for similar sets, so documents that agree on a band of
-registers become candidates. Candidates are grouped, and within a group the
-joint likelihood of two sketches rules out pairs that are clearly too different
-before the full sets of the others are compared.
+registers become candidates. The joint likelihood of two candidates' sketches rules
+out pairs that are clearly too different. Only what is left forms groups, within
+which full sets are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convfunnel.llm.components import connected_components
@@ -27,23 +27,25 @@ from convfunnel.llm.words import blocks, mixed
 BANDS, ROWS = 28, 6
 REGISTERS = BANDS * ROWS
 #: Registers grow by one where the minimum falls by this factor; RATE is the exponential rate of a shingle.
-BASE, RATE = 1.2, 20.0
+#: With so fine a base, unrelated documents agree on a band with a chance below 1e-20.
+BASE, RATE = 1.001, 20.0
+REGISTER = np.dtype("<u2")
 #: Pairs whose likeliest similarity is under the threshold by this much are told apart by their sketches alone; over four standard errors.
 MARGIN = 0.15
-#: Documents of one group compared in one task with as many others.
-GROUP_BLOCK = 150
+#: Documents of one group whose full sets, and documents of one band whose sketches, are compared in one task with as many others.
+GROUP_BLOCK, BAND_BLOCK = 150, 4000
 
 _FACTORS = mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 
 
 def sketch(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Registers (uint8) of each non-empty set, given all sets one after the other and where each begins."""
+    """Registers of each non-empty set, given all sets one after the other and where each begins."""
     least = np.empty((REGISTERS, len(bounds)), dtype=np.uint64)
     for i, factor in enumerate(_FACTORS):
         np.minimum.reduceat(shingles * factor, bounds, out=least[i])
     uniform = ((least >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
     powers = np.floor(1 - np.log(-np.log1p(-uniform) / RATE) / np.log(BASE))
-    return np.ascontiguousarray(np.clip(powers, 0, 255).astype(np.uint8).T)
+    return np.ascontiguousarray(np.clip(powers, 0, 65535).astype(REGISTER).T)
 
 
 def may_be_similar(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
@@ -96,6 +98,40 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def likely_links(registers: np.ndarray, sizes: np.ndarray, side: np.ndarray, least: float) -> np.ndarray:
+    """A representative for each set, equal where sets are linked through pairs whose sketches allow a similarity of ``least``.
+
+    Where two sides are given, only pairs across them are compared.
+    """
+    root = np.arange(len(sizes))
+    two = side.min() != side.max()
+    for i in range(len(sizes) - 1):
+        others = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((side[i + 1 :] != side[i]) if two else True))
+        if len(others):
+            others = others[may_be_similar(registers[i], sizes[i], registers[others], sizes[others], least)]
+        if len(others):
+            merged = np.unique(root[[i, *others.tolist()]])
+            root[np.isin(root, merged)] = merged[0]
+    return root
+
+
+def _registers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), REGISTER).reshape(-1, REGISTERS)
+
+
+def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Likely links between nodes that share a band, as few as connect them."""
+    for table in whole_groups(batches, "task"):
+        task, node, side, sizes = (table[c].to_numpy() for c in ("task", "node", "part", "n_shingles"))
+        registers = _registers(table["registers"])
+        root = np.arange(len(task))
+        cuts = np.flatnonzero(np.diff(task)) + 1
+        for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(task)], strict=True):
+            root[lo:hi] = lo + likely_links(registers[lo:hi], sizes[lo:hi], side[lo:hi], least)
+        moved = np.flatnonzero(root != np.arange(len(task)))
+        yield pa.RecordBatch.from_arrays([pa.array(node[x], pa.int64()) for x in (root[moved], moved)], names=["a", "b"])
+
+
 def linked_within(
     shingles: np.ndarray, bounds: np.ndarray, registers: np.ndarray, side: np.ndarray, percent: int
 ) -> np.ndarray:
@@ -138,7 +174,7 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     for table in whole_groups(batches, "task"):
         task, node = table["task"].to_numpy(), table["node"].to_numpy()
         side = table["part"].to_numpy()
-        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        registers = _registers(table["registers"])
         cuts = np.flatnonzero(np.diff(task)) + 1
         a, b = [], []
         sets: list[np.ndarray] = []
@@ -157,16 +193,37 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], names=["a", "b"])
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """Group nodes that agree on a band of registers, directly or through others: node and component."""
+def _block_tasks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the nodes of each group to tasks: every two of the group's ``parts`` blocks meet in one, each block also alone."""
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    pair = F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))
+    tasks = rows.withColumn("part", part).withColumn("other", other).withColumn("task", pair)
+    return tasks.drop(group, "parts", "other").repartition("task").sortWithinPartitions("task")
+
+
+def _parts(block: int) -> Column:
+    return F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")
+
+
+def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
+    """Group nodes that agree on a band of registers and are likely to be similar, directly or through others.
+
+    Takes node, n_shingles and registers and returns node and component. Bands
+    shared by the same nodes, as most bands of a pair of copies are, count once.
+    """
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+    width = ROWS * REGISTER.itemsize
     keys = classes.select("node", "registers", band.alias("band")).select(
-        "node", F.xxhash64("band", F.substring("registers", F.col("band") * ROWS + 1, F.lit(ROWS))).alias("key")
+        "node", F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, F.lit(width))).alias("key")
     )
     keys = stored(keys, "band-keys")
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    edges = keys.join(shared, "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    return connected_components(edges)
+    members = (F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    shared = keys.groupBy("key").agg(_parts(BAND_BLOCK), F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
+    shared = stored(shared.groupBy("n", "first", "last", "all").agg(F.min("key").alias("key"), F.first("parts").alias("parts")), "shared-bands")
+    rows = keys.join(shared.select("key", "parts"), "key").join(classes.select("node", "n_shingles", "registers"), "node")
+    likely = _block_tasks(rows, "key").mapInArrow(partial(_likely, least=percent / 100 - MARGIN), "a long, b long")
+    return connected_components(likely)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -180,27 +237,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows that share a doc_id count as one document and share its decision. An
     empty table gives an empty result.
 
-    Documents with equal shingle sets are merged before any comparison. The
-    texts of a group of candidates meet in one task up to GROUP_BLOCK documents;
-    larger groups are compared block by block in many tasks.
+    Documents with equal shingle sets are merged before any comparison. Sketches
+    are compared among the documents that share a band, and only likely pairs form
+    groups, so unrelated documents aren't grouped. The texts of a group meet in one
+    task up to GROUP_BLOCK documents; larger groups are compared block by block in
+    many tasks.
     """
     schema = "doc_id long, n_shingles long, fingerprint binary, registers binary"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(rows.mapInArrow(_sketches, schema), "sketches")
     known = sketches.filter("doc_id is not null and fingerprint is not null")
-    classes = known.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.first("registers").alias("registers"))
+    classes = known.groupBy("fingerprint").agg(*(F.first(c).alias(c) for c in ("n_shingles", "registers")), F.min("doc_id").alias("node"))
     classes = stored(classes, "sketch-classes")
 
-    groups = candidate_groups(classes)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).cast("int").alias("parts"))
-    members = groups.join(stored(sizes, "group-sizes"), "component").join(classes, "node")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    members = stored(members.select("node", "component", "parts", "registers", part.alias("part")), "group-members")
-    texts = rows.join(members, F.col("doc_id") == F.col("node"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    pair = F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other"))
-    tasks = texts.withColumn("other", other).select(pair.alias("task"), "node", "part", "registers", "text")
-    tasks = tasks.repartition("task").sortWithinPartitions("task")
+    groups = candidate_groups(classes, percent)
+    sizes = stored(groups.groupBy("component").agg(_parts(GROUP_BLOCK)), "group-sizes")
+    members = stored(groups.join(sizes, "component").join(classes.select("node", "registers"), "node"), "group-members")
+    tasks = _block_tasks(rows.join(members, F.col("doc_id") == F.col("node")).drop("doc_id"), "component")
     links = tasks.mapInArrow(partial(_links, percent=percent), "a long, b long")
 
     same = known.select("doc_id", "fingerprint").join(classes.select("fingerprint", "node"), "fingerprint")

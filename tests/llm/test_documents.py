@@ -56,6 +56,19 @@ def test_near_duplicates_of_one_large_group(spark):
     assert found == {0: 190, 190: 1}
 
 
+def test_documents_that_only_share_bands_are_not_grouped(spark, monkeypatch):
+    # made-up sketches: 60 unrelated sets that agree on the first band, and a copy of the first with few changes
+    monkeypatch.setattr(setsketch, "BAND_BLOCK", 25)
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, 300, dtype=np.uint64) for _ in range(60)]
+    sets.append(np.concatenate([sets[0][:290], sets[1][:10]]))
+    registers = setsketch.sketch(np.concatenate(sets), np.arange(0, 300 * 61, 300)).copy()
+    registers[:, : setsketch.ROWS] = 7
+    rows = [(i, 300, bytearray(r.tobytes())) for i, r in enumerate(registers)]
+    classes = spark.createDataFrame(rows, "node long, n_shingles long, registers binary")
+    assert sorted(map(tuple, setsketch.candidate_groups(classes, 85).collect())) == [(0, 0), (60, 0)]
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = "the same few words in every row of it"
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (5, text)], "doc_id long, text string")
