@@ -48,7 +48,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.93 or more, and the audited recall of the search."""
     vectors = read(spark, tables_dir, "embeddings")
     found = stored(vector_graph.near_duplicate_vectors(vectors, least=0.93), "vector-links")
-    return found.withColumn("recall", F.lit(vector_graph.audited_recall(vectors, found, least=0.93)))
+    recall, links = vector_graph.audited_recall(vectors, found, least=0.93)
+    return found.withColumns({"recall": F.lit(recall).cast("double"), "audited_links": F.lit(links).cast("long")})
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

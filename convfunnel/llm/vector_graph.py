@@ -22,10 +22,12 @@ from convfunnel.llm.tables import stored, whole_groups
 
 #: Vectors of a shard at most, shards that a vector joins per split, splits at most, and pivots of one split at most.
 SHARD_ROWS, OVERLAP, SPLITS, PIVOTS = 600, 3, 6, 256
+#: Vectors of a block, of which a shard that can't be split has several; a task holds two.
+BLOCK_ROWS = 1200
 #: Nearest vectors looked at for edges, edges kept, and by how much a detour may be longer.
 NEAREST, DEGREE, DETOUR = 48, 20, 1.2
-#: Best vectors from which a search goes on, medoids among which it starts, and queries searched at once.
-BEAM, MEDOIDS, QUERIES = 24, 64, 500
+#: Best vectors from which a search goes on, medoids among which it starts, and pairs of a query and a vector looked at together.
+BEAM, MEDOIDS, SEARCHED = 24, 64, 300_000
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -187,15 +189,15 @@ def _padded(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _searched(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links that every vector finds in a shard: their number, and a vector that it is linked with through them."""
+    """Links that the queries of a task find among its members: their number, and a vector linked with each through them."""
     for whole in whole_groups(batches, "task"):
         for rows in np.split(np.arange(len(whole)), np.flatnonzero(np.diff(whole["task"].to_numpy())) + 1):
             table = whole.slice(rows[0], len(rows))
             node, copies, shard = (table[c].to_numpy() for c in ("node", "copies", "shard"))
             x, shards = _unit(table["vector"]), _padded(table["shards"])
-            member = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
+            member, query = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("member", "query"))
             member = member[np.argsort(node[member])]
-            if len(rows) < 2 or not len(member):
+            if len(rows) < 2 or not len(member) or not len(query):
                 continue
             lists = table["edges"].combine_chunks().take(pa.array(member))
             ends = lists.flatten().to_numpy()
@@ -208,8 +210,7 @@ def _searched(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             middle = medoids(x[member])
             links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
             pairs = []
-            for lo in range(0, len(rows), QUERIES):
-                some = np.arange(lo, min(len(rows), lo + QUERIES))
+            for some in np.array_split(query, -(-len(query) * len(member) // SEARCHED)):
                 near = np.argsort(-(x[some] @ x[member][middle].T), axis=1, kind="stable")[:, :3]
                 met = range_search(x[some], [*middle[near].T, own[some]], x[member], bounds, edges, least)
                 q, at = np.nonzero(met >= least)
@@ -231,7 +232,9 @@ def _searched(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
                 root = root[root]
                 if (root == before).all():
                     break
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (node, links, node[root])], names=["node", "links", "root"])
+            linked = np.flatnonzero((links > 0) | (root != np.arange(len(rows))))
+            columns = (node[linked], links[linked], node[root[linked]])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "links", "root"])
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -245,8 +248,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     without vec_id, which is kept. Rows that repeat a vec_id count as copies. An
     empty table gives an empty result.
 
-    Equal vectors are merged first. Vectors too close together to be split over
-    shards are searched block by block.
+    Equal vectors are merged first. Where vectors are too close together to be split
+    over shards, the vectors of one block search another block in each task.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     can_link = usable("embedding", "label") & F.col("vec_id").isNotNull()
@@ -254,7 +257,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     start = F.xxhash64("label", F.size("embedding"))
     nodes = stored(groups.select("node", "copies", "label", F.col("embedding").alias("vector"), start.alias("shard")), "vectors")
 
-    parts = F.ceil(F.col("rows") / SHARD_ROWS).cast("int")
+    parts = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     shards = overlapping_shards(nodes.select("node", "shard", "vector"), least).withColumn("parts", parts)
     shards = shards.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     dealt = shards.join(nodes.select("node", "copies", "vector"), "node")
@@ -264,10 +267,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     joined = shards.groupBy("node").agg(F.sort_array(F.collect_set("shard")).alias("shards"))
     known = stored(united.join(joined, "node"), "graph")
 
+    # each block searches every block of its shard; a row comes as a query, as a member, or as both within its own block
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    search = dealt.join(known, "node").withColumn("other", other)
+    search = dealt.join(known, "node").withColumn("other", other).withColumn("query", F.explode(F.array(F.lit(True), F.lit(False))))
+    search = search.filter("query or part <> other").withColumn("member", ~F.col("query") | (F.col("part") == F.col("other")))
+    from_part, in_part = (F.when(F.col("query"), x).otherwise(y) for x, y in ((F.col("part"), F.col("other")), (F.col("other"), F.col("part"))))
     search = search.select(
-        F.xxhash64("shard", "other").alias("task"), "node", "copies", "shard", "vector", "edges", "shards", (F.col("part") == F.col("other")).alias("member")
+        F.xxhash64("shard", from_part, in_part).alias("task"), "node", "copies", "shard", "vector", "shards", "query", "member",
+        F.when(F.col("member"), F.col("edges")).alias("edges"),
     )
     search = search.repartition("task").sortWithinPartitions("task")
     found = stored(search.mapInArrow(partial(_searched, least=least), "node long, links long, root long"), "links")
@@ -294,14 +301,21 @@ def _exact_links(batches: Iterator[pa.RecordBatch], sample: dict[tuple, tuple[np
                 yield pa.RecordBatch.from_arrays([pa.array(close, pa.int64())], names=["vec_id"])
 
 
-def audited_recall(vectors: DataFrame, found: DataFrame, least: float = 0.93, sample: int = 500) -> float:
-    """The share of links found, over up to ``sample`` vectors with links compared with all others. 1 without any."""
+def audited_recall(vectors: DataFrame, found: DataFrame, least: float = 0.93, sample: int = 500) -> tuple[float | None, int]:
+    """The share found of the links of sampled vectors, and how many links these have by comparison with all vectors.
+
+    Where ``sample`` vectors have fewer links than that, eight times as many are
+    drawn. Without any link there is no share.
+    """
     rows = vectors.select("vec_id", "embedding", "label").filter(usable("embedding", "label") & F.col("vec_id").isNotNull())
-    chosen = found.filter(F.xxhash64("vec_id") % 2 == 0).orderBy(F.xxhash64("vec_id")).limit(sample).select("vec_id", "n_links")
-    picked = rows.join(F.broadcast(chosen), "vec_id").collect()
-    groups: dict[tuple, list] = {}
-    for r in picked:
-        groups.setdefault((r.label, len(r.embedding)), []).append(r)
-    queries = {k: (np.array([r.vec_id for r in g]), _unit(pa.array([r.embedding for r in g]))) for k, g in groups.items()}
-    exact = rows.mapInArrow(partial(_exact_links, sample=queries, least=least), "vec_id long").count()
-    return sum(r.n_links for r in picked) / exact if exact else 1.0
+    for size in (sample, 8 * sample):
+        chosen = found.filter("vec_id is not null").orderBy(F.xxhash64("vec_id")).limit(size).select("vec_id", "n_links")
+        picked = rows.join(F.broadcast(chosen), "vec_id").collect()
+        groups: dict[tuple, list] = {}
+        for r in picked:
+            groups.setdefault((r.label, len(r.embedding)), []).append(r)
+        queries = {k: (np.array([r.vec_id for r in g]), _unit(pa.array([r.embedding for r in g]))) for k, g in groups.items()}
+        exact = rows.mapInArrow(partial(_exact_links, sample=queries, least=least), "vec_id long").count()
+        if exact >= sample:
+            break
+    return (sum(r.n_links for r in picked) / exact if exact else None), exact

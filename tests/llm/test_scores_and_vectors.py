@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from convfunnel.llm import compression_quality, toxic_segments, vector_graph
 from tests.llm.corpus import SCHEMA, components, documents
@@ -105,7 +106,9 @@ def test_scores_without_labels(spark):
         assert [r.score for r in scores(docs, none).collect()] == [0.5, 0.5]
 
 
-def test_vector_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [1200, 250])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_graph, "BLOCK_ROWS", block)
     rng = np.random.default_rng(5)
     base = rng.normal(size=(900, 16))
     close = base[rng.integers(0, 40, 500)] + rng.normal(scale=0.12, size=(500, 16))
@@ -128,7 +131,15 @@ def test_vector_links_equal_all_pairs(spark):
     expected = components(list(range(len(unit))), lambda a, b: linked[a, b])
     assert np.mean([found[i].component_id == expected[i] for i in expected]) >= 0.99
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in found if i is not None and i >= 10_000)
-    assert len(found) == len(rows) and vector_graph.audited_recall(table, result) >= 0.9
+    assert len(found) == len(rows)
+    recall, audited = vector_graph.audited_recall(table, result)
+    assert recall >= 0.9 and audited >= 500
+
+
+def test_recall_is_unknown_without_links(spark):
+    rows = [(i, [float(i == k) for k in range(8)], 0) for i in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert vector_graph.audited_recall(table, vector_graph.near_duplicate_vectors(table)) == (None, 0)
 
 
 def test_no_vectors(spark):
