@@ -17,7 +17,6 @@ from convfunnel.jobs.streaming import current_conversions, run_visible_days
 from convfunnel.operators.ledger import reported_users
 from convfunnel.schema import DAY_COLUMN, EVENT_COLUMNS, FEED_A_SCHEMA, FEED_B_SCHEMA, MODIFIED, USER
 from convfunnel.sources.conversions import valid_user
-from convfunnel.sources.exports import export_csv, export_ndjson, outbound_file_name, publish_as_file
 from convfunnel.sources.store import Ledger, ShardStore
 
 
@@ -107,19 +106,16 @@ def publish_outbound_files(
     store = inputs.store("publish_outbound_files")
     days = day_range(first, last)
     run_days(inputs, store, inputs.ledger(store), days)
-    outbound, files = f"{store.root}/outbound", []
+    files = []
     for day in days:
         feed = store.read_shard(bf.FEED_A, day, FEED_A_SCHEMA).drop(DAY_COLUMN)
-        files.append(("ndjson", day, outbound_file_name("CM", env, day)))
-        part = export_ndjson(feed, store.work_path(f"ndjson-{day}"), single_file=True)
-        publish_as_file(spark, part, f"{outbound}/{files[-1][2]}")
+        files.append(("ndjson", day, daily.export_feed_a(store, feed, day, env, single_file=True)))
     merged = store.read_shard(bf.FEED_B, last, FEED_B_SCHEMA)
-    files.append(("csv", last, daily.MERGED_CSV_NAME))
-    part = export_csv(merged.drop(DAY_COLUMN), store.work_path("csv"), single_file=True)
-    publish_as_file(spark, part, f"{outbound}/{daily.MERGED_CSV_NAME}")
+    files.append(("csv", last, daily.export_feed_b(store, merged.drop(DAY_COLUMN), single_file=True)))
     written = bf.feed_a_rows(store, days).select(F.lit("ndjson").alias("kind"), RUN_DAY)
     written = written.unionByName(merged.select(F.lit("csv").alias("kind"), F.col(DAY_COLUMN).alias(RUN_DAY)))
     counts = written.groupBy("kind", RUN_DAY).agg(F.count(F.lit(1)).alias("rows"))
+    files = [(kind, day, path.rsplit("/", 1)[1]) for kind, day, path in files]
     named = spark.createDataFrame(files, f"kind string, {RUN_DAY} string, file string")
     return named.join(counts, ["kind", RUN_DAY], "left").select("kind", RUN_DAY, "file", F.coalesce("rows", F.lit(0)).alias("rows"))
 

@@ -24,7 +24,8 @@ from convfunnel.schema import (
 from convfunnel.sources.exports import (
     export_csv,
     export_ndjson,
-    ndjson_export_name,
+    outbound_file_name,
+    publish_as_file,
     read_csv,
     read_ndjson,
 )
@@ -258,13 +259,21 @@ def bootstrap_empty_state(spark: SparkSession, tables_dir: str, day: str = DEFAU
     return _write_feed_a(store, feeds.primary_feed_rows(clicks, ledger.before(day)), day)
 
 
-def export_feed_a(store: ShardStore, feed: DataFrame, day: str, env: str) -> str:
-    path = f"{store.root}/exports/outbound/{ndjson_export_name('CM', env, day)}"
-    return export_ndjson(feed, path)
+def export_feed_a(store: ShardStore, feed: DataFrame, day: str, env: str, single_file: bool = False) -> str:
+    """Write feed A under the name that the uploader expects: a folder of parts, or one plain file in ``outbound``."""
+    name = outbound_file_name("CM", env, day)
+    if not single_file:
+        return export_ndjson(feed, f"{store.root}/exports/outbound/{name}")
+    part = export_ndjson(feed, store.work_path(f"ndjson-{day}"), single_file=True)
+    return publish_as_file(feed.sparkSession, part, f"{store.root}/outbound/{name}")
 
 
-def export_feed_b(store: ShardStore, feed: DataFrame) -> str:
-    return export_csv(feed, f"{store.root}/exports/merged/{MERGED_CSV_NAME}")
+def export_feed_b(store: ShardStore, feed: DataFrame, single_file: bool = False) -> str:
+    """Write feed B as CSV: a folder of parts, or one plain file in ``outbound``."""
+    if not single_file:
+        return export_csv(feed, f"{store.root}/exports/merged/{MERGED_CSV_NAME}")
+    part = export_csv(feed, store.work_path("csv"), single_file=True)
+    return publish_as_file(feed.sparkSession, part, f"{store.root}/outbound/{MERGED_CSV_NAME}")
 
 
 def export_primary_ndjson(
@@ -289,7 +298,13 @@ def export_merged_csv(spark: SparkSession, tables_dir: str, day: str = DEFAULT_D
 
 
 def run_day(
-    inputs: Inputs, store: ShardStore, ledger: Ledger, day: str, env: str = DEFAULT_ENV, click_index: bool = False
+    inputs: Inputs,
+    store: ShardStore,
+    ledger: Ledger,
+    day: str,
+    env: str = DEFAULT_ENV,
+    click_index: bool = False,
+    single_files: bool = False,
 ) -> dict[str, str]:
     """One scheduled run: feed A shard, its NDJSON export, the ledger shard from the
     written feed A, feed B shard and its CSV export. Returns where the exports are.
@@ -300,11 +315,11 @@ def run_day(
     """
     funnel = stored_funnel(inputs, store, day)
     feed_a = _write_feed_a(store, feeds.primary_feed_rows(funnel.clicks, ledger.before(day)), day)
-    ndjson = export_feed_a(store, feed_a, day, env)
+    ndjson = export_feed_a(store, feed_a, day, env, single_files)
     ledger.write(feeds.ledger_update(_click_history(inputs, store, feed_a, click_index), feed_a), day)
     store.write_shard(feeds.merged_feed_rows(feeds.merged_latest(funnel)), FEED_B, day, FEED_B_SCHEMA)
     feed_b = store.read_shard(FEED_B, day, FEED_B_SCHEMA).drop(DAY_COLUMN)
-    csv = export_feed_b(store, feed_b)
+    csv = export_feed_b(store, feed_b, single_files)
     return {"ndjson": ndjson, "csv": csv}
 
 
@@ -329,11 +344,20 @@ def output_counts(inputs: Inputs, store: ShardStore, day: str, outputs: dict[str
 
 
 def daily_run(
-    spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, env: str = DEFAULT_ENV, click_index: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    day: str = DEFAULT_DAY,
+    env: str = DEFAULT_ENV,
+    click_index: bool = False,
+    single_files: bool = False,
 ) -> DataFrame:
-    """One scheduled run of ``day``; returns the rows written per output. ``click_index`` is as in ``ledger_update``."""
+    """One scheduled run of ``day``; returns the rows written per output.
+
+    ``click_index`` is as in ``ledger_update``. With ``single_files`` each export is
+    one plain file in the store's ``outbound`` folder, for receivers that take no folders.
+    """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("daily_run")
     ledger = inputs.ledger(store)
-    outputs = run_day(inputs, store, ledger, day, env, click_index)
+    outputs = run_day(inputs, store, ledger, day, env, click_index, single_files)
     return output_counts(inputs, store, day, outputs)

@@ -6,6 +6,8 @@ content and replaced as a whole on rerun.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +25,7 @@ _CSV_OPTIONS = {
 
 
 def outbound_file_name(api: str, env: str, day: str, size: int = 4) -> str:
-    """Name by which the uploader recognises a day's file: target API, environment and machine size."""
+    """Name by which the uploader recognises a day's export: target API, environment and machine size."""
     return f"API[{api}]_config[{env}]_size[{size}]_{day}.ndjson"
 
 
@@ -50,11 +52,6 @@ def publish_as_file(spark: SparkSession, folder: str, path: str) -> str:
     return path
 
 
-def ndjson_export_name(api: str, env: str, day: str) -> str:
-    """Export name carrying the target API, the environment and the run day."""
-    return f"API-{api}_config-{env}_{day}.ndjson"
-
-
 def export_ndjson(df: DataFrame, path: str, single_file: bool = False) -> str:
     """One JSON object per row; NULL fields are left out of the object."""
     out = df.coalesce(1) if single_file else df
@@ -62,8 +59,13 @@ def export_ndjson(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def _literal(path: str) -> str:
+    """A path whose brackets and other pattern characters stand for themselves when Spark reads it."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(_literal(path))
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -75,4 +77,4 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # An empty field takes the null value and a quoted one the empty value, so the two must differ.
     opts = dict(_CSV_OPTIONS, emptyValue="", nullValue="\x00", multiLine="true")
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return spark.read.schema(schema).options(**opts).csv(_literal(path))

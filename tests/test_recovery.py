@@ -116,6 +116,20 @@ def test_published_files_are_single_and_replaced(spark, data_root, store):
             assert r.rows == rows[r.run_day]
 
 
+def test_a_daily_run_names_its_exports_for_the_receivers(spark, data_root, store):
+    folder, day = f"{data_root}/sf0.01", "20240114"
+    names = {f"API[CM]_config[prod]_size[4]_{day}.ndjson", daily.MERGED_CSV_NAME}
+    parts = {r.output: r.rows for r in daily.daily_run(spark, folder, day).collect()}
+    assert parts["ndjson"] == parts["feed_a"] > 0 and parts["csv"] == parts["feed_b"]
+    assert set(os.listdir(f"{store}/exports/outbound")) | set(os.listdir(f"{store}/exports/merged")) == names
+    for _ in range(2):
+        assert {r.output: r.rows for r in daily.daily_run(spark, folder, day, single_files=True).collect()} == parts
+    assert {n for n in os.listdir(f"{store}/outbound") if not n.startswith(".")} == names
+    for name, output in zip(sorted(names), ("ndjson", "csv"), strict=True):
+        with open(f"{store}/outbound/{name}") as file:
+            assert len(file.read().splitlines()) == parts[output]
+
+
 def test_catch_up_feed_holds_what_the_daily_runs_missed(spark, data_root, store):
     folder = f"{data_root}/sf0.01"
     days = day_range("20240111", "20240114")
