@@ -355,9 +355,13 @@ def daily_run(
 
     ``click_index`` is as in ``ledger_update``. With ``single_files`` each export is
     one plain file in the store's ``outbound`` folder, for receivers that take no folders.
+    The run's intermediate tables are removed at its end.
     """
     inputs = Inputs(spark, tables_dir)
     store = inputs.store("daily_run")
     ledger = inputs.ledger(store)
-    outputs = run_day(inputs, store, ledger, day, env, click_index, single_files)
+    try:
+        outputs = run_day(inputs, store, ledger, day, env, click_index, single_files)
+    finally:
+        store.remove_work()
     return output_counts(inputs, store, day, outputs)

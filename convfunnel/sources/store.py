@@ -133,6 +133,11 @@ class ShardStore:
         """A place for an intermediate table of this run only; no other run overwrites it."""
         return f"{self.root}/_work/{self._run}/{name}"
 
+    def remove_work(self) -> None:
+        """Remove this run's intermediate tables; frames that read them can't be used afterwards."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_work/{self._run}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def table(self, table: str, key: str = DAY_COLUMN) -> PartedTable:
         return PartedTable(self.spark, f"{self.root}/{table}", key)
 

@@ -125,6 +125,7 @@ def test_a_daily_run_names_its_exports_for_the_receivers(spark, data_root, store
     for _ in range(2):
         assert {r.output: r.rows for r in daily.daily_run(spark, folder, day, single_files=True).collect()} == parts
     assert {n for n in os.listdir(f"{store}/outbound") if not n.startswith(".")} == names
+    assert os.listdir(f"{store}/_work") == []
     for name, output in zip(sorted(names), ("ndjson", "csv"), strict=True):
         with open(f"{store}/outbound/{name}") as file:
             assert len(file.read().splitlines()) == parts[output]
