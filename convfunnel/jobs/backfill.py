@@ -46,8 +46,8 @@ def run_days(
         return None
     spark = inputs.spark
     work = store.work_path(f"range-{days[0]}-{days[-1]}")
-    funnel = bf.range_funnel(inputs.events(), days[0], days[-1], work)
-    clicks = funnel.clicks.where(F.col(RUN_DAY).isin(days))
+    funnel = bf.range_funnel(inputs.events(), days, work)
+    clicks = funnel.clicks
     pairs = bf.materialize(bf.click_users(inputs.history(), clicks), f"{work}/click_users")
     # Feed B comes first: a day's ledger shard says that all its shards are there.
     bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
@@ -141,7 +141,7 @@ def catch_up_feed(
     earlier = inputs.ledger_table().where((F.col(DAY_COLUMN) < first) & F.col(USER).isNotNull()).select(USER)
     earlier = earlier.unionByName(ledger.extra().select(USER))
     reported = earlier.unionByName(reported_users(inputs.history(), bf.feed_a_rows(store, days))).distinct()
-    clicks = bf.range_funnel(inputs.events(), first, last, work).clicks.where("click is not null")
+    clicks = bf.range_funnel(inputs.events(), days, work).clicks.where("click is not null")
     missed = bf.materialize(clicks.join(reported, USER, "left_anti"), f"{work}/missed")
     first_day = missed.groupBy(USER).agg(F.min(RUN_DAY).alias(RUN_DAY))
     found = missed.join(first_day, [USER, RUN_DAY], "left_semi").select(
@@ -171,7 +171,7 @@ def retract_conversions(
     run_visible_days(store, inputs.ledger(store), days, inputs.log([*EVENT_COLUMNS, MODIFIED], with_source=False))
     sent = bf.feed_a_rows(store, days).where("gclid is not null").distinct()
     current = current_conversions(spark, tables_dir, store).read().where(valid_user())
-    clicks = bf.range_funnel(current.select(*EVENT_COLUMNS), first, last, work).clicks
+    clicks = bf.range_funnel(current.select(*EVENT_COLUMNS), days, work).clicks
     upheld = clicks.select(RUN_DAY, F.col("click").alias("gclid"), epoch_micros("activated_at").alias("timestampMicros"))
     return sent.join(upheld, [RUN_DAY, "gclid", "timestampMicros"], "left_anti")
 
@@ -230,7 +230,7 @@ def merged_feed_backfill(
     store = inputs.store("merged_feed_backfill")
     days = day_range(first, last)
     work = store.work_path(f"merged-{first}-{last}")
-    funnel = bf.range_funnel(inputs.events(), first, last, work)
+    funnel = bf.range_funnel(inputs.events(), days, work)
     bf.write_shards_by_day(store, bf.FEED_B, bf.range_merged_feed(funnel), days, FEED_B_SCHEMA)
     return bf.feed_b_rows(store, days)
 

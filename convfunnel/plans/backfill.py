@@ -1,8 +1,8 @@
 """Many run days in one job, with the ledger folded forward a day at a time.
 
 Everything that does not depend on the ledger is computed once for the whole
-range: each event is assigned to the (at most eight) run days whose window
-holds it, and the funnel is grouped by ``(run_day, user_id)``. Only the
+range: each event carries the span of the (at most eight) run days whose window
+holds it, and the funnel is summed per ``(run_day, user_id)``. Only the
 suppression is sequential: the users of day ``D``'s feed A enter the ledger
 and suppress all later days. That fold runs on the small per-day candidate
 sets, each step written before the next so a stop loses at most one day.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convfunnel.operators import funnel as fn
-from convfunnel.operators.secondary import extract_secondary_click_ids, latest_per_click
+from convfunnel.operators.secondary import latest_per_click, secondary_ids_by_run_day
 from convfunnel.plans import feeds
 from convfunnel.schema import (
     CLICK,
@@ -56,31 +56,28 @@ def read_day(spark: SparkSession, df: DataFrame, path: str, day: str) -> DataFra
 class RangeFunnel:
     """Per-day funnel results of a range, written under ``work``."""
 
-    window: DataFrame  # events with run_day
-    activations: DataFrame  # run_day, user_id, activated_at
+    events: DataFrame  # each event once, with its first and last run day
+    activations: DataFrame  # run_day, user_id
     clicks: DataFrame  # run_day, user_id, click, activated_at
 
 
 def range_funnel(
-    events: DataFrame, first: str, last: str, work: str, rules: FunnelRules = DEFAULT_RULES
+    events: DataFrame, days: Sequence[str], work: str, rules: FunnelRules = DEFAULT_RULES
 ) -> RangeFunnel:
-    """Attributed clicks of every run day of ``[first, last]``, written once.
+    """Attributed clicks of every one of ``days``, written once.
 
     Every activated user has a row at its activation instant, so the
     activations are the distinct ``(run_day, user)`` of the clicks.
     """
-    window = fn.window_for_days(events, first, last, rules.lookback)
-    keys = fn.DAY_USER_KEYS
-    acts = fn.repeat_activations(window, rules, keys)
-    clicks = materialize(fn.attribute_clicks(window, acts, keys), f"{work}/clicks", [fn.RUN_DAY])
-    activations = clicks.select(*keys, "activated_at").distinct()
-    return RangeFunnel(window, activations, clicks)
+    events = fn.for_run_days(fn.events_with_run_days(events, min(days), max(days), rules.lookback), days)
+    acts = fn.activations_by_run_day(events, days, rules)
+    clicks = materialize(fn.clicks_by_run_day(events, acts), f"{work}/clicks", [fn.RUN_DAY])
+    return RangeFunnel(events, clicks.select(*fn.DAY_USER_KEYS).distinct(), clicks)
 
 
 def range_merged_feed(funnel: RangeFunnel) -> DataFrame:
     """Feed B rows of every day of the range, with ``run_day``."""
-    keys = fn.DAY_USER_KEYS
-    secondary = extract_secondary_click_ids(funnel.window, funnel.activations, keys)
+    secondary = secondary_ids_by_run_day(funnel.events, funnel.activations)
     latest = latest_per_click(funnel.clicks, secondary, by=[fn.RUN_DAY])
     return feeds.merged_feed_rows(latest, by=[fn.RUN_DAY])
 

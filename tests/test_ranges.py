@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from convfunnel.functions.time import day_range
 from convfunnel.jobs import backfill, daily, schedule
 from convfunnel.jobs.inputs import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, Inputs
+from convfunnel.operators import funnel as fn
+from convfunnel.plans import backfill as bf
 from convfunnel.plans import feeds
 from convfunnel.schema import CONVERSION_LOG_TYPES, FEED_B_SCHEMA, LEDGER_SCHEMA, REGIONS
 from convfunnel.sources.store import Ledger, ShardStore
@@ -146,3 +148,21 @@ def test_ledger_scope_diff_is_the_rerun_loss_of_each_day(spark, data_root, store
         assert earlier - rerun == got, day
     assert diff, "the range should hold rows a rerun would lose"
     assert all(r.first_shard_day >= r.run_day for r in diff)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_a_range_with_gaps_holds_each_event_once(spark, data_root, store, scale):
+    events = Inputs(spark, f"{data_root}/{scale}").events()
+    days = ["20240105", "20240110", "20240201"]
+    funnel = bf.range_funnel(events, days, f"{store}/work")
+    of_windows = events.where(fn.in_window(days[0]) | fn.in_window(days[1]) | fn.in_window(days[2]))
+    assert funnel.events.count() == of_windows.count()
+    plan = fn.clicks_by_run_day(funnel.events, funnel.clicks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # events reach the join as they are, not once per run day
+    clicks, merged = Counter(funnel.clicks.collect()), Counter(bf.range_merged_feed(funnel).collect())
+    days_funnels = {day: feeds.day_funnel(events, day) for day in days}
+    names = ["run_day", "user_id", "click", "activated_at"]
+    rows = [tuple(r[n] for n in names) for r in clicks.elements()]
+    assert Counter(rows) == Counter((d, *r) for d, f in days_funnels.items() for r in f.clicks.select(names[1:]).collect())
+    daily_feeds = {d: feeds.merged_feed_rows(feeds.merged_latest(f)).collect() for d, f in days_funnels.items()}
+    assert merged == Counter((d, *r) for d, found in daily_feeds.items() for r in found)
