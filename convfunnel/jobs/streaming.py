@@ -18,7 +18,7 @@ from convfunnel.sources.store import Ledger, ShardStore
 from convfunnel.streaming.activity_counts import hourly_counts
 from convfunnel.streaming.current_conversions import current_versions
 from convfunnel.streaming.keyed_tables import KeyedTable
-from convfunnel.streaming.run_days import EVENT_DAY, DayCloser, staged_window_rows, visible_to_run_day
+from convfunnel.streaming.run_days import EVENT_DAY, DayCloser, staged_window_rows, visible_to_run_day, written_in_time
 from convfunnel.streaming.sources import LOG_SCHEMA, stream_conversions
 
 ACTIVATION_DAYS = ("20231202", "20240301")
@@ -28,11 +28,11 @@ ACTIVATIONS = "activations"
 ACTIVATION_SCHEMA = T.StructType([T.StructField(USER, T.StringType()), T.StructField("activated_at", T.TimestampType())])
 
 
-def _visible_window(log: DataFrame, days: list[str]) -> DataFrame:
+def _visible_events(log: DataFrame, days: list[str]) -> DataFrame:
+    """Valid users' events in the windows of ``days``, each with the span of run days that see it."""
     if EVENT_DAY in log.columns:  # staged rows are partitioned by it
         log = staged_window_rows(log, days, DEFAULT_RULES.lookback)
-    window = fn.window_for_days(log.where(valid_user()), days[0], days[-1], DEFAULT_RULES.lookback)
-    return window.where(F.col(fn.RUN_DAY).isin(days) & visible_to_run_day(fn.RUN_DAY))
+    return written_in_time(fn.events_with_run_days(log.where(valid_user()), days[0], days[-1], DEFAULT_RULES.lookback))
 
 
 # Columns that closing a day reads; the others are not staged.
@@ -71,7 +71,7 @@ def streaming_activation_feed(
     days = day_range(first, last)
 
     def activations(due: list[str], staged: DataFrame) -> DataFrame:
-        acts = fn.repeat_activations(_visible_window(staged, due), keys=fn.DAY_USER_KEYS)
+        acts = fn.activations_by_run_day(_visible_events(staged, due), due)
         return acts.select(USER, "activated_at", F.col(fn.RUN_DAY).alias(DAY_COLUMN))
 
     def close(due: list[str], staged: DataFrame) -> None:
@@ -89,10 +89,9 @@ def streaming_activation_feed(
 def run_visible_days(store: ShardStore, ledger: Ledger, due: list[str], log: DataFrame) -> None:
     """Feed A and ledger shards of days, each computed on the rows written when its run started."""
     work = store.work_path(f"visible-{due[0]}")
-    window = _visible_window(log, due)
-    keys = fn.DAY_USER_KEYS
-    acts = bf.materialize(fn.repeat_activations(window, keys=keys), f"{work}/activations")
-    clicks = bf.materialize(fn.attribute_clicks(window, acts, keys), f"{work}/clicks", [fn.RUN_DAY])
+    events = _visible_events(log, due)
+    acts = bf.materialize(fn.activations_by_run_day(events, due), f"{work}/activations")
+    clicks = bf.materialize(fn.clicks_by_run_day(events, acts), f"{work}/clicks", [fn.RUN_DAY])
     candidates = clicks.where(F.col("click").isNotNull()).select(F.col("click").alias(CLICK)).distinct()
     pairs = bf.materialize(
         log.where(F.col(USER).isNotNull() & F.col(CLICK).isNotNull())

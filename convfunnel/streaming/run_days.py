@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convfunnel.functions.time import parse_day
+from convfunnel.operators.funnel import FIRST_RUN, LAST_RUN
 from convfunnel.schema import MODIFIED, REGIONS, RUN_START_UTC_HOUR, SOURCE, TS
 from convfunnel.sources.store import path_exists
 
@@ -37,6 +38,14 @@ def visible_to_run_day(run_day_col: str = "run_day") -> F.Column:
     return F.col(MODIFIED) <= close
 
 
+def written_in_time(events: DataFrame) -> DataFrame:
+    """Events with the span of their run days cut to those that start after the row was written."""
+    day, start = 86_400 * 1_000_000, RUN_START_UTC_HOUR * 3_600_000_000
+    first = F.ceil((F.unix_micros(MODIFIED) - F.lit(start)) / F.lit(float(day))).cast("int")
+    seen = events.where(F.col(MODIFIED).isNotNull()).withColumn(FIRST_RUN, F.greatest(FIRST_RUN, first))
+    return seen.where(F.col(FIRST_RUN) <= F.col(LAST_RUN))
+
+
 class DayCloser:
     """``foreachBatch`` handler that stages rows and closes run days in order.
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from convfunnel.functions.time import day_range, parse_day
 from convfunnel.jobs import streaming
 from convfunnel.jobs.inputs import Inputs
+from convfunnel.operators import funnel as fn
 from convfunnel.plans import feeds
 from convfunnel.schema import DAY_COLUMN, MODIFIED, REGIONS, USER
 from convfunnel.streaming.current_conversions import current_versions
+from convfunnel.streaming.run_days import visible_to_run_day
 
 
 def test_suppressed_feed_matches_a_sequential_fold_on_visible_rows(spark, data_root, store):
@@ -68,3 +70,18 @@ def test_current_conversions_do_not_depend_on_batches_or_restarts(spark, data_ro
     restated = {r["conversionId"] for r in first}
     assert {r for r in got if r[0] not in restated} == {r for r in whole if r[0] not in restated}
     assert {r[3] for r in got if r[0] in restated} == {"restated"}
+
+
+def test_a_run_sees_rows_written_by_its_start(spark):
+    days = day_range("20240103", "20240106")
+    starts = [parse_day(day) + timedelta(hours=19) for day in days]
+    # Made-up write times on, just before and just after the starts of runs, and none.
+    written = [start + timedelta(microseconds=shift) for start in starts for shift in (-1, 0, 1)] + [None]
+    times = [parse_day("20240102") + timedelta(microseconds=shift) for shift in (-1, 0, 1)] + [parse_day("20231228")]
+    rows = [(f"{i}-{j}", t, m) for i, t in enumerate(times) for j, m in enumerate(written)]
+    log = spark.createDataFrame(rows, f"{USER} string, conversionTimestamp timestamp, {MODIFIED} timestamp")
+    seen = streaming._visible_events(log, days).collect()
+    assert len(seen) == len({r[USER] for r in seen})
+    spans = {(r[USER], day) for r in seen for day in days if r[fn.FIRST_RUN] <= fn._epoch_day(day) <= r[fn.LAST_RUN]}
+    expected = fn.window_for_days(log, days[0], days[-1]).where(visible_to_run_day())
+    assert spans == {(r[USER], r[fn.RUN_DAY]) for r in expected.collect()} and spans
