@@ -16,7 +16,7 @@ from convfunnel.schema import ACTIVITY, CLICK, CONVERSION_ID, DATE, DAY_COLUMN,
 from convfunnel.sources.conversions import valid_user
 from convfunnel.sources.store import Ledger, ShardStore
 from convfunnel.streaming.activity_counts import hourly_counts
-from convfunnel.streaming.current_conversions import current_versions
+from convfunnel.streaming.current_conversions import merge_frequent, newest_versions
 from convfunnel.streaming.keyed_tables import KeyedTable
 from convfunnel.streaming.run_days import EVENT_DAY, DayCloser, staged_window_rows, visible_to_run_day, written_in_time
 from convfunnel.streaming.sources import LOG_SCHEMA, stream_conversions
@@ -153,12 +153,12 @@ def _apply_stream(stream: DataFrame, store: ShardStore, name: str, apply) -> Non
 def current_conversions(spark: SparkSession, tables_dir: str, store: ShardStore) -> KeyedTable:
     """The store's table of current conversions, brought up to date with the rows that arrived since."""
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return current_versions(rows, store.work_path(f"current-{uuid.uuid4().hex[:8]}"))
+    def apply(batch: DataFrame) -> None:
+        table.apply(merge_frequent(batch, store.work_path(f"current-{uuid.uuid4().hex[:8]}")))
 
-    table = KeyedTable(store, "current_conversions", LOG_SCHEMA, CONVERSION_ID, newest)
+    table = KeyedTable(store, "current_conversions", LOG_SCHEMA, CONVERSION_ID, newest_versions)
     stream = stream_conversions(spark, tables_dir, max_files=MAX_FILES).select(*LOG_SCHEMA.names)
-    _apply_stream(stream, store, "current_conversions", table.apply)
+    _apply_stream(stream, store, "current_conversions", apply)
     return table
 
 
@@ -179,8 +179,8 @@ CLICK_USER_SCHEMA = T.StructType(
 def click_users(spark: SparkSession, tables_dir: str, store: ShardStore) -> KeyedTable:
     """The store's table of (click, user) pairs, brought up to date with the rows that arrived since."""
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("click", USER).agg(F.min("first_written").alias("first_written"))
+    def earliest(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by, "click", USER).agg(F.min("first_written").alias("first_written"))
 
     table = KeyedTable(store, "click_users", CLICK_USER_SCHEMA, "click", earliest)
     stream = stream_conversions(spark, tables_dir, max_files=MAX_FILES).where(F.col(CLICK).isNotNull() & F.col(USER).isNotNull())

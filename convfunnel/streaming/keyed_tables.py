@@ -11,19 +11,24 @@ from pyspark.sql import types as T
 from convfunnel.sources.store import ShardStore
 
 BUCKET = "bucket"
+# Number of the share of a bucket that a row belongs to; a task merges whole shares.
+SHARE = "share"
+SHARES = 8
 
 
 class KeyedTable:
     """A table divided into buckets by the hash of a key; a batch rewrites only the buckets that it touches.
 
-    ``merge`` reduces rows of the table and of a batch to the current ones. It must
+    ``merge(rows, column)`` reduces rows of the table and of a batch to the current ones. The
+    rows are already divided by ``column``, which follows from the key: grouping by both
+    needs no further shuffle, and the column must stay. ``merge`` must
     give the same whether it is applied to all rows at once or to parts and then to
     what is left of them, repeats included; then a replayed batch changes nothing.
     ``buckets`` must stay as it was when the table got its first rows; choose it so that a bucket suits one task.
     """
 
     def __init__(
-        self, store: ShardStore, name: str, schema: T.StructType, key: str, merge: Callable[[DataFrame], DataFrame], buckets: int = 64
+        self, store: ShardStore, name: str, schema: T.StructType, key: str, merge: Callable[[DataFrame, str], DataFrame], buckets: int = 64
     ):
         self.table = store.table(name, BUCKET)
         self.schema, self.key, self.merge, self.buckets = schema, key, merge, buckets
@@ -40,8 +45,9 @@ class KeyedTable:
         if not touched:
             return
         rows = self.table.read(self.schema, touched).select(*self.schema.names).unionByName(batch.select(*self.schema.names))
-        merged = self.merge(rows).withColumn(BUCKET, self._bucket())
-        self.table.replace_parts(merged.repartition(BUCKET), touched)
+        divided = rows.withColumn(SHARE, F.pmod(F.xxhash64(self.key), F.lit(self.buckets * SHARES))).repartition(SHARE)
+        merged = self.merge(divided, SHARE).drop(SHARE)
+        self.table.replace_parts(merged.withColumn(BUCKET, self._bucket()), touched)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or those in the buckets of the ``keys`` given, a superset of the keys' own rows."""

@@ -12,6 +12,7 @@ from convfunnel.jobs.inputs import DEFAULT_DAY, Inputs
 from convfunnel.plans import feeds
 from convfunnel.schema import CLICK, CONVERSION_LOG_TYPES, DAY_COLUMN, MODIFIED, REGIONS, USER
 from convfunnel.sources.store import PartedTable, ShardStore
+from convfunnel.streaming import current_conversions
 
 
 def bag(df):
@@ -82,3 +83,20 @@ def test_event_log_holds_every_row_once_through_stops_and_repeats(spark, data_ro
     ledger = Inputs(spark, folder).ledger_table().where(f"{DAY_COLUMN} < '{DEFAULT_DAY}'")
     feed = feeds.primary_click_feed(events, ledger, DEFAULT_DAY)
     assert bag(feed) == bag(daily.primary_click_feed(spark, folder)) and not feed.isEmpty()
+
+
+@pytest.mark.parametrize("frequent", [2, 10_000])
+def test_current_rows_of_frequent_and_missing_ids(spark, store, monkeypatch, frequent):
+    monkeypatch.setattr(current_conversions, "FREQUENT", frequent)
+    # Made-up versions (id, write time, text): copies, ties, a missing id and missing write times.
+    rows = [(1, 5, "a")] * 4 + [(1, 5, "b"), (1, 4, "c"), (2, 1, "d"), (2, None, "e"), (3, None, "f")]
+    rows += [(None, 7, "g")] * 3 + [(None, 7, None), (None, 6, "h")]
+    log = spark.createDataFrame(rows, f"conversionId long, {MODIFIED} long, text string")
+    expected = Counter([(1, 5, "a"), (1, 5, "b"), (2, 1, "d"), (3, None, "f"), (None, 7, "g"), (None, 7, None)])
+    assert bag(current_conversions.current_versions(log, store)) == expected
+
+
+def test_divided_conversions_are_not_shuffled_again(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/conversions_na.parquet").selectExpr("*", "conversionId % 8 AS share")
+    plan = current_conversions.newest_versions(rows.repartition("share"), "share")._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange ") == 1
