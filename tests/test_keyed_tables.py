@@ -1,5 +1,6 @@
 """Tables kept current batch by batch, and the stored event log."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -7,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from convfunnel.jobs import daily, event_log, streaming
+from convfunnel.jobs import backfill, daily, event_log, streaming
 from convfunnel.jobs.inputs import DEFAULT_DAY, Inputs
 from convfunnel.plans import feeds
 from convfunnel.schema import CLICK, CONVERSION_LOG_TYPES, DAY_COLUMN, MODIFIED, REGIONS, USER
@@ -100,3 +101,10 @@ def test_divided_conversions_are_not_shuffled_again(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/conversions_na.parquet").selectExpr("*", "conversionId % 8 AS share")
     plan = current_conversions.newest_versions(rows.repartition("share"), "share")._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange ") == 1
+
+
+def test_retraction_stores_the_log_only_as_current_conversions(spark, data_root, store):
+    backfill.retract_conversions(spark, f"{data_root}/sf0.001", "20240108", "20240109").collect()
+    aside = glob.glob(f"{store}/_work/*/current-*/*")
+    assert aside and sum(spark.read.parquet(path).count() for path in aside) == 0
+    assert ShardStore(spark, store).table("current_conversions", "bucket").parts()
