@@ -30,11 +30,15 @@ def newest_versions(rows: DataFrame, *by: str) -> DataFrame:
     """The distinct rows with the latest write time of their conversion id; ties all stay.
 
     Rows that are already divided by the columns ``by``, which follow from the id, aren't
-    shuffled again. Applying this to parts of the rows and then to what is left of them
-    gives the same as applying it to all.
+    shuffled again. One sort finds both copies and outdated versions, so a task needn't hold
+    its rows in hash tables as well. Applying this to parts of the rows and then to what is
+    left of them gives the same as applying it to all.
     """
-    latest = F.max(MODIFIED).over(Window.partitionBy(*by, CONVERSION_ID))
-    return rows.distinct().withColumn("_latest", latest).where(F.col(MODIFIED).eqNullSafe(F.col("_latest"))).drop("_latest")
+    others = [c for c in rows.columns if c not in (*by, CONVERSION_ID, MODIFIED)]
+    versions = Window.partitionBy(CONVERSION_ID, *by).orderBy(F.desc_nulls_last(MODIFIED), *others)
+    latest = F.col(MODIFIED).eqNullSafe(F.first(MODIFIED).over(versions))
+    first_copy = F.rank().over(versions) == F.row_number().over(versions)
+    return rows.withColumn("_current", latest & first_copy).where("_current").drop("_current")
 
 
 def current_versions(rows: DataFrame, work: str) -> DataFrame:

@@ -103,6 +103,12 @@ def test_divided_conversions_are_not_shuffled_again(spark, data_root):
     assert plan.toString().count("Exchange ") == 1
 
 
+def test_divided_conversions_are_merged_in_one_sort(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/conversions_na.parquet").selectExpr("*", "conversionId % 8 AS share")
+    plan = current_conversions.newest_versions(rows.repartition("share"), "share")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort ") == 1 and "Aggregate" not in plan
+
+
 def test_retraction_stores_the_log_only_as_current_conversions(spark, data_root, store):
     backfill.retract_conversions(spark, f"{data_root}/sf0.001", "20240108", "20240109").collect()
     aside = glob.glob(f"{store}/_work/*/current-*/*")
